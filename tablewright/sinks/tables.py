@@ -10,6 +10,7 @@ This assumes one writer per table at a time.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -169,13 +170,24 @@ def write_append(df: DataFrame, name: str, schema_evolution: bool = False) -> No
     _ordered_for_insert(spark, name, df).write.insertInto(name)
 
 
+def _plain_path(uri: str) -> str:
+    """A path without its ``file:`` scheme and with single leading slash, for comparison."""
+    path = re.sub(r"^file:/*", "/", uri)
+    return path.rstrip("/")
+
+
+def table_location(spark: SparkSession, name: str) -> str | None:
+    row = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return None if row is None else row["data_type"]
+
+
 def _reads_table(df: DataFrame, name: str) -> bool:
-    spark = df.sparkSession
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    """Whether the frame's plan scans files of the table (then it must be staged)."""
+    location = table_location(df.sparkSession, name)
     if location is None:
         return True
-    root = location["data_type"].rstrip("/")
-    return any(f.startswith(root + "/") or f == root for f in df.inputFiles())
+    root = _plain_path(location)
+    return any(_plain_path(f).startswith(root + "/") or _plain_path(f) == root for f in df.inputFiles())
 
 
 def stage(df: DataFrame, job: str = "staging") -> DataFrame:
@@ -211,7 +223,7 @@ def write_overwrite(df: DataFrame, name: str, overwrite_schema: bool = False) ->
         raise ValueError(f"frame schema differs from table {name}; request schema replacement to change it")
     staged = stage(df)
     info = spark.catalog.getTable(name)
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    location = table_location(spark, name)
     spark.sql(f"DROP TABLE {name}")
     staged.write.mode("overwrite").option("path", location).saveAsTable(name)
     if info.description:

@@ -8,20 +8,29 @@ callers that run without a configured folder (tests, local runs) must set one fi
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of this session, or raise if none is set."""
+    """Return the shared checkpoint folder of this session.
+
+    When none is configured, a single-machine session (``local`` master) gets a fresh
+    folder of its own; on a cluster an unset folder is an error, since a machine-local
+    folder would not survive the loss of that machine.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="tablewright-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -35,6 +44,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
+    ensure_checkpoint_dir(spark)
     return f"{checkpoint_root(spark)}/tablewright/{job}/{uuid.uuid4().hex}"
 
 
