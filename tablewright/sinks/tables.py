@@ -24,6 +24,8 @@ from tablewright.operators.merge import ACTION, upsert
 from tablewright.workspace import run_folder
 
 PRIMARY_KEYS_PROPERTY = "primary_keys"
+# Table property names Spark reserves for itself.
+RESERVED_PROPERTIES = ("owner", "provider", "location", "comment")
 
 
 def sql_string(value: str | None) -> str:
@@ -198,11 +200,14 @@ def stage(df: DataFrame, job: str = "staging") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replace_rows(df: DataFrame, name: str) -> None:
-    """Replace every row of a table with the frame's rows, staging first if the frame
-    reads the table."""
+def replace_rows(df: DataFrame, name: str, staged: bool = False) -> None:
+    """Replace every row of a table with the frame's rows.
+
+    The frame is staged first unless the caller says it already reads a staged copy,
+    so the overwrite never reads the table it replaces.
+    """
     spark = df.sparkSession
-    if _reads_table(df, name):
+    if not staged:
         df = stage(df)
     _ordered_for_insert(spark, name, df).write.insertInto(name, overwrite=True)
     spark.catalog.refreshTable(name)
@@ -286,7 +291,7 @@ def upsert_table(
         evolved = [c for c in merged.columns if c not in table_cols and c != ACTION]
         if evolved:
             _add_columns(spark, name, merged.drop(ACTION))
-        replace_rows(merged.drop(ACTION), name)
+        replace_rows(merged.drop(ACTION), name, staged=True)
     return merged
 
 
@@ -305,7 +310,16 @@ def table_copy(
         text += " TBLPROPERTIES (" + ", ".join(
             f"{sql_string(k)} = {sql_string(v)}" for k, v in properties.items()
         ) + ")"
-    spark.sql(text + f" AS SELECT * FROM {source}")
+    reserved = bool(properties) and any(k.lower() in RESERVED_PROPERTIES for k in properties)
+    flag = "spark.sql.legacy.notReserveProperties"
+    before = spark.conf.get(flag, "false")
+    if reserved:
+        # Spark reserves names such as "owner"; keep them as ordinary properties here.
+        spark.conf.set(flag, "true")
+    try:
+        spark.sql(text + f" AS SELECT * FROM {source}")
+    finally:
+        spark.conf.set(flag, before)
     return spark.table(target)
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.sources.files import extension_glob
 
 RECORD_SCHEMA = "archive string, member string, record_no long, record string"
 _BATCH = 10_000
@@ -40,28 +39,49 @@ def split_records(text: str) -> Iterator[str]:
         yield "\n".join(pending)
 
 
-def _records(batches: Iterator[pd.DataFrame], header: bool, member_suffix: str) -> Iterator[pd.DataFrame]:
-    out: dict[str, list] = {"archive": [], "member": [], "record_no": [], "record": []}
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            archive = os.path.basename(path)
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                for info in zf.infolist():
-                    if info.is_dir() or not info.filename.lower().endswith(member_suffix):
-                        continue
-                    text = zf.read(info).decode("utf-8")
-                    for i, rec in enumerate(split_records(text)):
-                        if header and i == 0:
+def unzip_records(header: bool, member_suffix: str, batch_rows: int = _BATCH):
+    """The per-partition function of :func:`zip_csv_ingest`.
+
+    It is built here, with everything it needs inside it, so Spark ships it to Python
+    workers by value and they need nothing but the standard library and pandas.
+    """
+
+    def records(text: str) -> Iterator[str]:
+        pending: list[str] = []
+        quotes = 0
+        for line in text.splitlines():
+            pending.append(line)
+            quotes += line.count('"')
+            if quotes % 2 == 0:
+                yield "\n".join(pending)
+                pending, quotes = [], 0
+        if pending:
+            yield "\n".join(pending)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out: dict[str, list] = {"archive": [], "member": [], "record_no": [], "record": []}
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                archive = os.path.basename(path)
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    for info in zf.infolist():
+                        if info.is_dir() or not info.filename.lower().endswith(member_suffix):
                             continue
-                        out["archive"].append(archive)
-                        out["member"].append(info.filename)
-                        out["record_no"].append(i)
-                        out["record"].append(rec)
-                        if len(out["record"]) >= _BATCH:
-                            yield pd.DataFrame(out)
-                            out = {k: [] for k in out}
-    if out["record"]:
-        yield pd.DataFrame(out)
+                        text = zf.read(info).decode("utf-8")
+                        for i, rec in enumerate(records(text)):
+                            if header and i == 0:
+                                continue
+                            out["archive"].append(archive)
+                            out["member"].append(info.filename)
+                            out["record_no"].append(i)
+                            out["record"].append(rec)
+                            if len(out["record"]) >= batch_rows:
+                                yield pd.DataFrame(out)
+                                out = {k: [] for k in out}
+        if out["record"]:
+            yield pd.DataFrame(out)
+
+    return run
 
 
 def zip_csv_ingest(
@@ -78,10 +98,8 @@ def zip_csv_ingest(
         spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(directory)
         .select("path", "content")
     )
-    records = archives.mapInPandas(lambda it: _records(it, header, ".csv"), RECORD_SCHEMA)
+    records = archives.mapInPandas(unzip_records(header, ".csv"), RECORD_SCHEMA)
     ddl = schema if isinstance(schema, str) else schema.simpleString()[len("struct<"):-1].replace(":", " ")
     parsed = records.select("archive", "member", F.from_csv("record", ddl, options).alias("r"))
     return parsed.select("archive", "member", "r.*")
 
-
-__all__ = ["zip_csv_ingest", "split_records", "extension_glob"]
