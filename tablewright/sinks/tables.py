@@ -255,11 +255,13 @@ def write_partition_overwrite(df: DataFrame, name: str) -> None:
     spark = df.sparkSession
     if _reads_table(df, name):
         df = stage(df)
-    (
-        _ordered_for_insert(spark, name, df)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(name, overwrite=True)
-    )
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode_key, "static")
+    spark.conf.set(mode_key, "dynamic")
+    try:
+        _ordered_for_insert(spark, name, df).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(mode_key, before)
     spark.catalog.refreshTable(name)
 
 
