@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Relative standard deviation asked of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Relative standard deviation asked of the distinct-count sketch (HyperLogLog++): 2%
+# keeps estimates well inside a 5% error while the sketch stays small (4096 registers).
+DISTINCT_RSD = 0.02
 
 
 def profile_columns(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
