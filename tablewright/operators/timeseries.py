@@ -130,8 +130,13 @@ def interpolate_linear(
     ``interpolated_v`` holds the observed value when not NULL, else the time-weighted
     linear estimate between the nearest earlier and later non-NULL values, NULL when
     either side is missing (no extrapolation).  Observed points off the grid serve only
-    as anchors.  Both neighbours come from running windows (one per direction), which
-    cost one sort each rather than the quadratic frames that look to the end.
+    as anchors.
+
+    A long series is never handled by one task: rows are windowed per series and time
+    chunk of ``chunk`` steps, and the nearest points outside a chunk come from a small
+    table of per-chunk first and last points (one row per series and chunk), carried
+    across chunks with a window over that table.  Neighbours come from running windows,
+    one per direction, which cost one sort each.
     """
     keys = list(keys)
     bounds = df.where(F.col(time_col).isNotNull()).groupBy(*keys).agg(
@@ -145,30 +150,53 @@ def interpolate_linear(
     on = cond[0]
     for c in cond[1:]:
         on = on & c
+    t_sec = F.unix_micros(F.col(time_col)) / F.lit(1_000_000)
     merged = grid.alias("g").join(obs.alias("o"), on, "full_outer").select(
         *[F.coalesce(F.col(f"g.{k}"), F.col(f"o.{k}")).alias(k) for k in keys],
         F.coalesce(F.col(f"g.{time_col}"), F.col(f"o.{time_col}")).alias(time_col),
         F.coalesce(F.col("g.__on_grid"), F.lit(False)).alias("__on_grid"),
         *[F.col(f"o.{v}").alias(v) for v in value_cols],
-    )
-    t_sec = F.unix_micros(F.col(time_col)) / F.lit(1_000_000)
-    fwd = Window.partitionBy(*keys).orderBy(time_col).rowsBetween(Window.unboundedPreceding, 0)
-    bwd = Window.partitionBy(*keys).orderBy(F.col(time_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    ).withColumn("__chunk", F.floor(F.unix_seconds(F.col(time_col)) / F.lit(step_seconds * chunk)))
+
+    def point(v: str) -> Column:
+        return F.when(F.col(v).isNotNull(), F.struct(t_sec.alias("t"), F.col(v).alias("v")))
+
+    part = keys + ["__chunk"]
+    fwd = Window.partitionBy(*part).orderBy(time_col).rowsBetween(Window.unboundedPreceding, 0)
+    bwd = Window.partitionBy(*part).orderBy(F.col(time_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
     out = merged
     for v in value_cols:
-        point = F.when(F.col(v).isNotNull(), F.struct(t_sec.alias("t"), F.col(v).alias("v")))
-        out = out.withColumn(f"__prev_{v}", F.last(point, ignorenulls=True).over(fwd))
-        out = out.withColumn(f"__next_{v}", F.last(point, ignorenulls=True).over(bwd))
-    result = out.where("__on_grid")
-    cols: list[Column] = [F.col(k) for k in keys] + [F.col(time_col)]
+        out = out.withColumn(f"__prev_{v}", F.last(point(v), ignorenulls=True).over(fwd))
+        out = out.withColumn(f"__next_{v}", F.last(point(v), ignorenulls=True).over(bwd))
+
+    # First and last observed point of every chunk, carried to the chunks after / before.
+    observed_t = {v: F.when(F.col(v).isNotNull(), F.col(time_col)) for v in value_cols}
+    summary = merged.groupBy(*part).agg(
+        *[F.max_by(point(v), observed_t[v]).alias(f"__last_{v}") for v in value_cols],
+        *[F.min_by(point(v), observed_t[v]).alias(f"__first_{v}") for v in value_cols],
+    )
+    before = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*keys).orderBy(F.col("__chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        *part,
+        *[F.last(f"__last_{v}", ignorenulls=True).over(before).alias(f"__carry_prev_{v}") for v in value_cols],
+        *[F.last(f"__first_{v}", ignorenulls=True).over(after).alias(f"__carry_next_{v}") for v in value_cols],
+    )
+    result = out.where("__on_grid").alias("r").join(
+        carry.alias("c"),
+        [F.col(f"r.{k}").eqNullSafe(F.col(f"c.{k}")) for k in part],
+        "left",
+    )
+    cols: list[Column] = [F.col(f"r.{k}").alias(k) for k in keys] + [F.col(f"r.{time_col}").alias(time_col)]
     for v in value_cols:
-        p, n = F.col(f"__prev_{v}"), F.col(f"__next_{v}")
+        p = F.coalesce(F.col(f"r.__prev_{v}"), F.col(f"c.__carry_prev_{v}"))
+        n = F.coalesce(F.col(f"r.__next_{v}"), F.col(f"c.__carry_next_{v}"))
         span = n["t"] - p["t"]
         estimate = F.when(span == 0, p["v"]).otherwise(p["v"] + (n["v"] - p["v"]) * (t_sec - p["t"]) / span)
         cols += [
-            F.col(v),
-            F.when(F.col(v).isNotNull(), F.col(v)).when(p.isNotNull() & n.isNotNull(), estimate).alias(
-                f"interpolated_{v}"
-            ),
+            F.col(f"r.{v}").alias(v),
+            F.when(F.col(f"r.{v}").isNotNull(), F.col(f"r.{v}"))
+            .when(p.isNotNull() & n.isNotNull(), estimate)
+            .alias(f"interpolated_{v}"),
         ]
     return result.select(*cols)

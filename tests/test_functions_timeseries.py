@@ -102,3 +102,23 @@ def test_interpolation(spark):
     assert ("s", D(2024, 1, 2, 12)) not in out
     assert out[("t", D(2024, 1, 1))] == (5.0, 5.0)
     assert len(out) == 6
+
+
+def test_interpolation_across_chunks_equals_one_chunk(spark):
+    # A sparse series whose neighbours lie several chunks away, and a series with a NULL tag.
+    rows = [("s", None, D(2024, 1, 1), 1.0), ("s", None, D(2024, 1, 9), None), ("s", None, D(2024, 1, 17), 17.0),
+            ("s", None, D(2024, 1, 20, 6), 3.0), ("s", None, D(2024, 1, 23), float("nan")), ("s", None, D(2024, 1, 26), 0.0),
+            ("u", "t", D(2024, 2, 1), 2.0), ("u", "t", D(2024, 2, 7), 8.0)]
+    df = spark.createDataFrame(rows, "k string, tag string, ts timestamp, value double")
+
+    def norm(x):
+        return None if x is None else ("NaN" if x != x else round(x, 9))
+
+    def run(chunk):
+        out = interpolate_linear(df, ["k", "tag"], "ts", ["value"], chunk=chunk).collect()
+        return sorted(
+            ((r["k"], r["tag"] or "", r["ts"], norm(r["value"]), norm(r["interpolated_value"])) for r in out), key=repr
+        )
+
+    assert run(2) == run(3) == run(1024)
+    assert len(run(2)) == 26 + 7
