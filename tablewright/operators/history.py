@@ -63,6 +63,7 @@ def scd2_merge(
     valid_to: str = "valid_to",
     is_current: str = "is_current",
     tie_break: Sequence[str] = ("updated_at",),
+    bucket_seconds: int = 86_400,
 ) -> DataFrame:
     """Apply a batch of changes to a history table and return the history afterwards.
 
@@ -70,6 +71,11 @@ def scd2_merge(
     batch's accepted changes are walked in ``valid_from`` order; a change equal
     (null-safely) in every tracked column to the version before it is dropped, and each
     remaining version is closed by the start of the next.
+
+    The walk never puts all versions of one key on one task: rows are windowed per key
+    and ``valid_from`` bucket (a day by default), and the row before a bucket and the
+    first version after it come from per-bucket summaries (one row per key and bucket)
+    carried across buckets with a window over those summaries.
     """
     keys = as_list(keys)
     tracked = list(tracked)
@@ -95,25 +101,62 @@ def scd2_merge(
         .select(*cols, valid_from, F.lit(1).alias("__src"))
     )
     seq = current.select(*cols, valid_from, F.lit(0).alias("__src")).unionByName(accepted)
-
-    order = Window.partitionBy(*keys).orderBy(F.col(valid_from).asc_nulls_first(), F.col("__src"))
-    has_prev = F.lag(F.lit(1)).over(order).isNotNull()
-    same = reduce(
-        lambda a, b: a & b, [F.lag(F.col(c)).over(order).eqNullSafe(F.col(c)) for c in tracked]
-    ) if tracked else F.lit(True)
-    kept = seq.withColumn("__repeat", has_prev & same).where(
-        (F.col("__src") == 0) | ~F.col("__repeat")
+    seq = seq.withColumn(
+        "__b",
+        F.when(F.col(valid_from).isNull(), F.lit(_BEFORE_ALL)).otherwise(
+            F.floor(F.unix_seconds(F.col(valid_from)) / F.lit(bucket_seconds))
+        ).cast("bigint"),
+    )
+    part = keys + ["__b"]
+    position = F.struct(F.col(valid_from), F.col("__src"))
+    in_bucket = Window.partitionBy(*part).orderBy(F.col(valid_from).asc_nulls_first(), F.col("__src"))
+    by_bucket = Window.partitionBy(*keys).orderBy("__b")
+
+    def carried(frame: DataFrame, summary: DataFrame) -> DataFrame:
+        on = [F.col(f"r.{k}").eqNullSafe(F.col(f"c.{k}")) for k in part]
+        picked = [F.col(f"r.{c}").alias(c) for c in frame.columns]
+        extra = [F.col(f"c.{c}").alias(c) for c in summary.columns if c not in part]
+        return frame.alias("r").join(summary.alias("c"), on, "left").select(*picked, *extra)
+
+    # The last row of each bucket, handed to the next bucket of the key.
+    last_rows = seq.groupBy(*part).agg(F.max_by(F.struct(*tracked), position).alias("__last"))
+    before = last_rows.select(
+        *part,
+        F.lag("__last").over(by_bucket).alias("__carry_prev"),
+        F.lag(F.lit(1)).over(by_bucket).isNotNull().alias("__carry_has_prev"),
     )
-    nxt = F.lead(F.col(valid_from)).over(order)
-    versions = kept.select(
+    walked = carried(seq, before)
+    has_prev_in = F.lag(F.lit(1)).over(in_bucket).isNotNull()
+    same = F.lit(True)
+    for c in tracked:
+        prev = F.when(has_prev_in, F.lag(F.col(c)).over(in_bucket)).otherwise(F.col("__carry_prev")[c])
+        same = same & prev.eqNullSafe(F.col(c))
+    has_prev = has_prev_in | F.coalesce(F.col("__carry_has_prev"), F.lit(False))
+    kept = walked.withColumn("__repeat", has_prev & same).where((F.col("__src") == 0) | ~F.col("__repeat"))
+    kept = kept.select(*cols, valid_from, "__src", "__b")
+
+    # The first kept version of each bucket, handed to the previous bucket of the key.
+    first_rows = kept.groupBy(*part).agg(F.min_by(F.col(valid_from), position).alias("__first_from"))
+    after = first_rows.select(
+        *part,
+        F.lead("__first_from").over(by_bucket).alias("__carry_next"),
+        F.lead(F.lit(1)).over(by_bucket).isNotNull().alias("__carry_has_next"),
+    )
+    linked = carried(kept, after)
+    has_next_in = F.lead(F.lit(1)).over(in_bucket).isNotNull()
+    versions = linked.select(
         *cols,
         valid_from,
-        nxt.alias(valid_to),
-        F.lead(F.lit(1)).over(order).isNull().alias(is_current),
+        F.when(has_next_in, F.lead(F.col(valid_from)).over(in_bucket)).otherwise(F.col("__carry_next")).alias(valid_to),
+        (~has_next_in & ~F.coalesce(F.col("__carry_has_next"), F.lit(False))).alias(is_current),
     )
     return closed.select(*cols, valid_from, valid_to, is_current).unionByName(versions)
 
 
+# Bucket of versions without a start (the distant past), before every real bucket.
+_BEFORE_ALL = -(2**62)
+
+
 def check_history(history: DataFrame, keys: Sequence[str], valid_from: str = "valid_from",
                   valid_to: str = "valid_to", is_current: str = "is_current") -> DataFrame:
     """Violations of the history laws per key: current-row count other than one, or a

@@ -99,3 +99,21 @@ def test_permutations_of_day_batches_agree(spark):
         for part in (changes[: cut[0]], changes[cut[0]:]):
             hist = spark.createDataFrame(scd2_merge(hist, _feed(spark, part), ["k"], ["attr"]).collect(), hist.schema)
         assert {tuple(r) for r in hist.collect()} == expected
+
+
+def test_scd2_buckets_do_not_change_history(spark):
+    # Many versions of one key spread over days, some restating the previous one.
+    current = spark.createDataFrame([("hot", "v0"), (None, "n0")], "k string, attr string")
+    start = initial_history(current, ["k"], ["attr"])
+    rows = [("hot", f"v{i // 3}", D(2024, 1, 1) + dt.timedelta(hours=7 * i), D(2024, 1, 1)) for i in range(40)]
+    rows += [(None, "n1", D(2024, 1, 2), None), (None, "n1", D(2024, 1, 9), None), (None, "n0", D(2024, 1, 20), None)]
+    feed = _feed(spark, rows)
+
+    def hist(bucket):
+        return sorted((tuple(r) for r in scd2_merge(start, feed, ["k"], ["attr"], bucket_seconds=bucket).collect()), key=repr)
+
+    one_bucket = hist(10 ** 9)
+    assert hist(86_400) == one_bucket == hist(3_600)
+    result = scd2_merge(start, feed, ["k"], ["attr"], bucket_seconds=3_600)
+    assert check_history(result, ["k"]).count() == 0
+    assert result.where("k = 'hot'").count() == 1 + 13
