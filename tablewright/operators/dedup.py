@@ -87,77 +87,97 @@ def dedup_before_write(
     return dedup_by_key(df, keys)
 
 
+def _null_safe(left: str, right: str, cols: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
+    return cond
+
+
 def late_arrivals(
     df: DataFrame,
     keys: Sequence[str],
     arrival_col: str = "ingested_at",
     version_col: str = "updated_at",
+    bucket_seconds: int = 3_600,
 ) -> DataFrame:
     """Rows that arrived after a newer version of the same key had already landed.
 
-    For each row R, the earlier arrivals S of R's key (``S.arrival < R.arrival``) with a
+    For a row R, the earlier arrivals S of its key (``S.arrival < R.arrival``) with a
     newer version (``S.version > R.version``) are summarised without pairing rows:
 
-    * ``newer_updated_at`` is the running maximum of versions over strictly earlier
-      arrivals; R is late exactly when it exceeds R's version.
-    * The earliest such S is the first arrival instant whose own greatest version
-      exceeds R's version.  Those instants form a staircase (arrival and version both
-      increasing), so it is found as the nearest staircase step above R's version in a
-      single ordered pass.
-
-    ``lag_seconds`` is R's arrival minus that earliest arrival, in whole seconds.
+    * ``newer_updated_at``: the greatest version among arrivals strictly before R.  R is
+      late exactly when that exceeds R's version.
+    * The earliest such S is the first arrival instant whose greatest version exceeds
+      R's version.  Those instants form a staircase (arrival and version both rising),
+      found as the nearest step above R's version.
+
+    ``lag_seconds`` is R's arrival minus that earliest arrival, in whole seconds.  All
+    windows run over distinct (key, instant) or (key, version) values, partitioned by
+    key and an hour bucket, with the maxima of earlier buckets (or the lowest step of
+    higher buckets) carried in from one-row-per-bucket summaries; so neither a key with
+    a large share of the rows nor many copies of one row make a task hot.
     """
     keys = list(keys)
-    arr_us = F.unix_micros(F.col(arrival_col))
-    by_arrival = (
-        Window.partitionBy(*keys).orderBy(arr_us).rangeBetween(Window.unboundedPreceding, -1)
+    arr, ver = arrival_col, version_col
+    dated = df.where(F.col(ver).isNotNull())
+
+    # Greatest version per key and arrival instant, and the greatest before it.
+    instants = dated.groupBy(*keys, arr).agg(F.max(ver).alias("__g")).withColumn(
+        "__ab", F.floor(F.unix_seconds(F.col(arr)) / F.lit(bucket_seconds))
     )
-    flagged = df.withColumn("__prior_max", F.max(version_col).over(by_arrival))
-    late = flagged.where(
-        F.col(version_col).isNotNull() & (F.col("__prior_max") > F.col(version_col))
+    in_bucket = Window.partitionBy(*keys, "__ab").orderBy(arr).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_buckets = Window.partitionBy(*keys).orderBy("__ab").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_max = instants.groupBy(*keys, "__ab").agg(F.max("__g").alias("__bmax"))
+    carry = bucket_max.select(*keys, "__ab", F.max("__bmax").over(earlier_buckets).alias("__carry"))
+    prior = (
+        instants.withColumn("__in", F.max("__g").over(in_bucket)).alias("i")
+        .join(carry.alias("c"), _null_safe("i", "c", keys + ["__ab"]), "left")
+        .select(*[F.col(f"i.{k}").alias(k) for k in keys], F.col(f"i.{arr}").alias(arr), "i.__g",
+                F.greatest(F.col("i.__in"), F.col("c.__carry")).alias("__prior"))
     )
-
-    # Greatest version per (key, arrival instant) and whether it sets a new record.
-    steps = (
-        df.where(F.col(version_col).isNotNull())
-        .groupBy(*keys, arrival_col)
-        .agg(F.max(version_col).alias("__step_version"))
+    stairs = prior.where(F.col("__prior").isNull() | (F.col("__g") > F.col("__prior"))).select(
+        *keys, F.col("__g").alias("__v"), F.lit(1).alias("__kind"), F.col(arr).alias("__step_at")
     )
-    w_steps = Window.partitionBy(*keys).orderBy(arrival_col).rowsBetween(Window.unboundedPreceding, -1)
-    steps = steps.withColumn("__before", F.max("__step_version").over(w_steps)).where(
-        F.col("__before").isNull() | (F.col("__step_version") > F.col("__before"))
+
+    late = (
+        df.alias("r")
+        .join(prior.alias("p"), _null_safe("r", "p", keys + [arr]), "inner")
+        .where(F.col(f"r.{ver}").isNotNull() & (F.col("p.__prior") > F.col(f"r.{ver}")))
+        .select(*[F.col(f"r.{c}").alias(c) for c in df.columns], F.col("p.__prior").alias("__prior"))
     )
 
-    queries = late.select(
-        *keys,
-        F.col(version_col).alias("__v"),
-        F.lit(0).alias("__kind"),
-        F.lit(None).cast("timestamp").alias("__step_arrival"),
-        F.monotonically_increasing_id().alias("__qid"),
-        F.struct(*[F.col(c) for c in flagged.columns]).alias("__row"),
+    # Nearest step above each distinct late version, searched per value bucket.
+    queries = late.select(*keys, F.col(ver).alias("__v")).distinct().select(
+        *keys, "__v", F.lit(0).alias("__kind"), F.lit(None).cast("timestamp").alias("__step_at")
     )
-    stairs = steps.select(
-        *keys,
-        F.col("__step_version").alias("__v"),
-        F.lit(1).alias("__kind"),
-        F.col(arrival_col).alias("__step_arrival"),
-        F.lit(None).cast("bigint").alias("__qid"),
-        F.lit(None).cast(queries.schema["__row"].dataType).alias("__row"),
+    both = queries.unionByName(stairs).withColumn(
+        "__vb", F.floor(F.unix_seconds(F.col("__v")) / F.lit(bucket_seconds))
     )
-    # Walk versions downwards; a step equal to R's version sorts after R and is excluded.
-    w_desc = (
-        Window.partitionBy(*keys)
+    downwards = (
+        Window.partitionBy(*keys, "__vb")
         .orderBy(F.col("__v").desc(), F.col("__kind").asc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    both = queries.unionByName(stairs).withColumn(
-        "__first_newer", F.last("__step_arrival", ignorenulls=True).over(w_desc)
+    both = both.withColumn("__near", F.last("__step_at", ignorenulls=True).over(downwards))
+    lowest = both.groupBy(*keys, "__vb").agg(
+        F.min_by("__step_at", F.when(F.col("__kind") == 1, F.col("__v"))).alias("__lowest")
+    )
+    higher_buckets = Window.partitionBy(*keys).orderBy(F.col("__vb").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = lowest.select(*keys, "__vb", F.last("__lowest", ignorenulls=True).over(higher_buckets).alias("__above"))
+    answers = (
+        both.where(F.col("__kind") == 0).alias("q")
+        .join(above.alias("a"), _null_safe("q", "a", keys + ["__vb"]), "left")
+        .select(*[F.col(f"q.{k}").alias(k) for k in keys], F.col("q.__v").alias("__v"),
+                F.coalesce(F.col("q.__near"), F.col("a.__above")).alias("__first_newer"))
+    )
+    out = late.alias("l").join(
+        answers.alias("n"), _null_safe("l", "n", keys) & (F.col(f"l.{ver}") == F.col("n.__v")), "inner"
     )
-    out = both.where(F.col("__kind") == 0).select("__row.*", "__first_newer")
     return out.select(
-        *df.columns,
-        F.col("__prior_max").alias("newer_updated_at"),
+        *[F.col(f"l.{c}").alias(c) for c in df.columns],
+        F.col("l.__prior").alias("newer_updated_at"),
         F.floor(
-            (F.unix_micros(F.col(arrival_col)) - F.unix_micros(F.col("__first_newer"))) / 1_000_000
+            (F.unix_micros(F.col(f"l.{arr}")) - F.unix_micros(F.col("n.__first_newer"))) / 1_000_000
         ).cast("bigint").alias("lag_seconds"),
     )

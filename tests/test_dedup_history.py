@@ -117,3 +117,20 @@ def test_scd2_buckets_do_not_change_history(spark):
     result = scd2_merge(start, feed, ["k"], ["attr"], bucket_seconds=3_600)
     assert check_history(result, ["k"]).count() == 0
     assert result.where("k = 'hot'").count() == 1 + 13
+
+
+def test_late_arrivals_with_small_buckets_match_brute_force(spark):
+    # Versions spread over many hour buckets, so answers must be carried between buckets.
+    raw = [(a, (a * 7) % 11) for a in range(1, 30)] + [(5, 3), (5, 3), (12, 20), (13, 1)]
+    rows = [("k", D(2024, 1, 1) + dt.timedelta(minutes=37 * a), D(2024, 2, 1) + dt.timedelta(hours=5 * v))
+            for a, v in raw]
+    df = spark.createDataFrame(rows, "k string, ingested_at timestamp, updated_at timestamp")
+    want = []
+    for k, a, v in rows:
+        newer = [(a2, v2) for _, a2, v2 in rows if a2 < a and v2 > v]
+        if newer:
+            want.append((a, v, max(v2 for _, v2 in newer), int((a - min(a2 for a2, _ in newer)).total_seconds())))
+    for bucket in (600, 3_600, 10 ** 8):
+        got = sorted((r["ingested_at"], r["updated_at"], r["newer_updated_at"], r["lag_seconds"])
+                     for r in late_arrivals(df, ["k"], bucket_seconds=bucket).collect())
+        assert got == sorted(want)
