@@ -83,3 +83,28 @@ def test_alert_summary_counts_and_samples(spark, data_root, folder):
         assert out[n]["match_count"] == count
         assert len(out[n]["sample"]) == min(5, count)
         assert all(len(json.loads(s)) == 10 for s in out[n]["sample"])
+
+
+def test_model_run_load_is_incremental(spark, data_root):
+    from tablewright.functions.names import clean_staging_names
+    from tablewright.plans.runs import NAME_ACRONYMS, load_model_runs, with_creation_stamp
+    from tablewright.sinks.tables import TableSpec, create_table
+    from tablewright.workspace import run_database
+
+    staged = spark.read.parquet(os.path.join(data_root, "sf0.001", "model_runs.parquet"))
+    first, rest = staged.where("file_creation_utc < timestamp'2026-07-01'"), staged
+    db, _ = run_database(spark, "model_runs_law")
+    name = f"{db}.model_runs"
+    schema = with_creation_stamp(clean_staging_names(staged, NAME_ACRONYMS)).schema
+    create_table(spark, TableSpec(name=name, schema=schema, keys=("run_id", "series_key", "delivery_start_utc")))
+    load_model_runs(first, name)
+    after_first = spark.table(name).count()
+    second = load_model_runs(rest, name)
+    actions = {r["_action"] for r in second.collect()}
+    assert "kept" in actions or after_first == 0
+    spark.catalog.refreshTable(name)
+    settled = sorted(tuple(r) for r in spark.table(name).collect())
+    again = load_model_runs(rest, name)
+    assert {r["_action"] for r in again.collect()} <= {"kept"}
+    spark.catalog.refreshTable(name)
+    assert sorted(tuple(r) for r in spark.table(name).collect()) == settled
