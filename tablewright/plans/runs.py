@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.functions.audit import time_literal, user_literal
 from tablewright.functions.casts import cast_date_columns, cast_to_schema
@@ -55,6 +56,14 @@ def with_creation_stamp(df: DataFrame) -> DataFrame:
     )
 
 
+def model_runs_table(spark: SparkSession, name: str, schema: T.StructType) -> str:
+    """Create the bronze model-run table, partitioned by delivery month (derived from
+    its key), so a load rewrites only the months it delivers to."""
+    fields = T.StructType([*schema.fields, T.StructField("delivery_month", T.DateType())])
+    create_table(spark, TableSpec(name=name, schema=fields, keys=MODEL_RUN_KEY, partition_cols=("delivery_month",)))
+    return name
+
+
 def load_model_runs(staged: DataFrame, table: str) -> DataFrame:
     """Load staged model runs into a bronze table: clean names, keep rows past the
     table's high-water mark on ``file_creation_utc``, stamp creation, keep the latest row
@@ -64,7 +73,10 @@ def load_model_runs(staged: DataFrame, table: str) -> DataFrame:
     fresh = incremental_scan(cleaned, "file_creation_utc", target=spark.table(table))
     stamped = with_creation_stamp(fresh)
     latest = dedup_latest(stamped, MODEL_RUN_KEY, MODEL_RUN_ORDER)
-    return upsert_table(latest, table, MODEL_RUN_KEY, drop_duplicates=False, updated_columns=())
+    return upsert_table(
+        latest, table, MODEL_RUN_KEY, drop_duplicates=False, updated_columns=(),
+        partition_col="delivery_month", partition_expr="trunc(delivery_start_utc, 'MM')",
+    )
 
 
 def model_runs_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +85,9 @@ def model_runs_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = read(spark, data_dir, "model_runs")
     schema = with_creation_stamp(clean_staging_names(staged, NAME_ACRONYMS)).schema
     db, _ = run_database(spark, "model_runs_bronze")
-    name = f"{db}.model_runs"
-    create_table(spark, TableSpec(name=name, schema=schema, keys=MODEL_RUN_KEY))
+    name = model_runs_table(spark, f"{db}.model_runs", schema)
     load_model_runs(staged, name)
-    return spark.table(name)
+    return spark.table(name).drop("delivery_month")
 
 
 TODAY = RUN_TIME
@@ -138,8 +149,8 @@ def forecast_tables(spark: SparkSession, job: str) -> tuple[str, str]:
     quarantine = f"{db}.payload_quarantine"
     spark.sql(
         f"CREATE TABLE {forecast} (curve_name string, tag string, issued_at timestamp, value_at timestamp, "
-        "value double, payload_id bigint, received_at timestamp) USING parquet "
-        "TBLPROPERTIES ('primary_keys' = 'curve_name,tag,issued_at,value_at')"
+        "value double, payload_id bigint, received_at timestamp, value_month date) USING parquet "
+        "PARTITIONED BY (value_month) TBLPROPERTIES ('primary_keys' = 'curve_name,tag,issued_at,value_at')"
     )
     spark.sql(f"CREATE TABLE {quarantine} (payload_id bigint, payload string) USING parquet")
     return forecast, quarantine
@@ -159,6 +170,7 @@ def ingest_payloads(payloads: DataFrame, forecast: str, quarantine: str) -> None
     upsert_table(
         forecast_points(payloads), forecast, FORECAST_KEY, drop_duplicates=False, smart_update=False,
         guard=newer, ignore_columns=(), created_columns=(), updated_columns=(),
+        partition_col="value_month", partition_expr="trunc(value_at, 'MM')",
     )
 
 
@@ -167,7 +179,7 @@ def payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     forecast, quarantine = forecast_tables(spark, "payload_ingest")
     ingest_payloads(read(spark, data_dir, "series_payloads"), forecast, quarantine)
-    return spark.table(forecast)
+    return spark.table(forecast).select(*FORECAST_COLUMNS)
 
 
 def payload_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:

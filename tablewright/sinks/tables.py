@@ -265,6 +265,20 @@ def write_partition_overwrite(df: DataFrame, name: str) -> None:
     spark.catalog.refreshTable(name)
 
 
+def touched_partitions(target: DataFrame, incoming: DataFrame, partition_col: str) -> DataFrame:
+    """The target's rows in the partitions that ``incoming`` touches.
+
+    The touched values (calendar days, say) are few, so they are read to the driver and
+    become a literal filter that Spark prunes partitions with at the scan.
+    """
+    values = [r[0] for r in incoming.select(partition_col).distinct().collect()]
+    present = [v for v in values if v is not None]
+    cond = F.col(partition_col).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(partition_col).isNull()
+    return target.where(cond)
+
+
 def upsert_table(
     source: DataFrame,
     name: str,
@@ -273,12 +287,19 @@ def upsert_table(
     drop_duplicates: bool = True,
     order_by_col: str | None = "updated_at",
     write: bool = True,
+    partition_col: str | None = None,
+    partition_expr: str | None = None,
     **merge_options: Any,
 ) -> DataFrame:
     """Merge a frame into a stored table by key and return the merged rows with ``_action``.
 
     Keys default to those recorded on the table; a table without keys is refused.  The
     merged rows are staged once; the table is then overwritten from the staged copy.
+
+    For a table partitioned by ``partition_col``, a value derived from the key by
+    ``partition_expr``, only the partitions the source touches are read, merged and
+    rewritten (dynamic partition overwrite), so a load costs what it brings, not what
+    the table holds; the returned rows then cover those partitions.
     """
     spark = source.sparkSession
     keys = as_list(keys) or table_keys(spark, name)
@@ -287,13 +308,22 @@ def upsert_table(
     if drop_duplicates:
         source = dedup_before_write(source, keys, order_by_col)
     target = spark.table(name)
-    merged = stage(upsert(target, source, keys, with_action=True, **merge_options), job="merge")
+    if partition_col:
+        source = source.withColumn(partition_col, F.expr(partition_expr))
+        target = touched_partitions(target, source, partition_col)
+    merged = upsert(target, source, keys, with_action=True, **merge_options)
+    if partition_col:
+        merged = merged.hint("rebalance", partition_col)
+    merged = stage(merged, job="merge")
     if write:
         table_cols = spark.table(name).columns
         evolved = [c for c in merged.columns if c not in table_cols and c != ACTION]
         if evolved:
             _add_columns(spark, name, merged.drop(ACTION))
-        replace_rows(merged.drop(ACTION), name, staged=True)
+        if partition_col:
+            write_partition_overwrite(merged.drop(ACTION).hint("rebalance", partition_col), name)
+        else:
+            replace_rows(merged.drop(ACTION), name, staged=True)
     return merged
 
 

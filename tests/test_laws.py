@@ -87,8 +87,7 @@ def test_alert_summary_counts_and_samples(spark, data_root, folder):
 
 def test_model_run_load_is_incremental(spark, data_root):
     from tablewright.functions.names import clean_staging_names
-    from tablewright.plans.runs import NAME_ACRONYMS, load_model_runs, with_creation_stamp
-    from tablewright.sinks.tables import TableSpec, create_table
+    from tablewright.plans.runs import NAME_ACRONYMS, load_model_runs, model_runs_table, with_creation_stamp
     from tablewright.workspace import run_database
 
     staged = spark.read.parquet(os.path.join(data_root, "sf0.001", "model_runs.parquet"))
@@ -96,7 +95,7 @@ def test_model_run_load_is_incremental(spark, data_root):
     db, _ = run_database(spark, "model_runs_law")
     name = f"{db}.model_runs"
     schema = with_creation_stamp(clean_staging_names(staged, NAME_ACRONYMS)).schema
-    create_table(spark, TableSpec(name=name, schema=schema, keys=("run_id", "series_key", "delivery_start_utc")))
+    model_runs_table(spark, name, schema)
     load_model_runs(first, name)
     after_first = spark.table(name).count()
     second = load_model_runs(rest, name)
