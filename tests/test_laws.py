@@ -87,23 +87,23 @@ def test_alert_summary_counts_and_samples(spark, data_root, folder):
 
 def test_model_run_load_is_incremental(spark, data_root):
     from tablewright.functions.names import clean_staging_names
-    from tablewright.plans.runs import NAME_ACRONYMS, load_model_runs, model_runs_table, with_creation_stamp
+    from tablewright.plans.runs import (
+        NAME_ACRONYMS, load_model_runs, model_runs_table, model_runs_to_bronze, with_creation_stamp,
+    )
     from tablewright.workspace import run_database
 
-    staged = spark.read.parquet(os.path.join(data_root, "sf0.001", "model_runs.parquet"))
-    first, rest = staged.where("file_creation_utc < timestamp'2026-07-01'"), staged
+    data_dir = os.path.join(data_root, "sf0.001")
+    staged = spark.read.parquet(os.path.join(data_dir, "model_runs.parquet"))
+    first = staged.where("file_creation_utc < timestamp'2026-07-01'")
     db, _ = run_database(spark, "model_runs_law")
-    name = f"{db}.model_runs"
-    schema = with_creation_stamp(clean_staging_names(staged, NAME_ACRONYMS)).schema
-    model_runs_table(spark, name, schema)
+    name = model_runs_table(spark, f"{db}.model_runs", with_creation_stamp(clean_staging_names(staged, NAME_ACRONYMS)).schema)
     load_model_runs(first, name)
-    after_first = spark.table(name).count()
-    second = load_model_runs(rest, name)
-    actions = {r["_action"] for r in second.collect()}
-    assert "kept" in actions or after_first == 0
+    load_model_runs(staged, name)
     spark.catalog.refreshTable(name)
-    settled = sorted(tuple(r) for r in spark.table(name).collect())
-    again = load_model_runs(rest, name)
-    assert {r["_action"] for r in again.collect()} <= {"kept"}
+    in_two = sorted(tuple(r) for r in spark.table(name).drop("delivery_month").collect())
+    at_once = sorted(tuple(r) for r in model_runs_to_bronze(spark, data_dir).collect())
+    assert in_two == at_once
+    again = load_model_runs(staged, name)
+    assert {r["_action"] for r in again.collect()} <= {"kept", "unchanged"}
     spark.catalog.refreshTable(name)
-    assert sorted(tuple(r) for r in spark.table(name).collect()) == settled
+    assert sorted(tuple(r) for r in spark.table(name).drop("delivery_month").collect()) == in_two
