@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.reshape import unpivot_columns
 from tablewright.operators.dedup import distinct_keys, dedup_latest
 from tablewright.operators.history import initial_history, scd2_merge
 from tablewright.operators.mapping import apply_reference_groups, load_rules
@@ -196,13 +197,10 @@ def curve_catalog_history_backfill(spark: SparkSession, data_dir: str) -> DataFr
 def curves_attributes_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per curve and descriptive attribute (unit, commodity, country, region,
     time_zone), NULL values kept."""
-    curves = read(spark, data_dir, "curves")
-    return curves.unpivot(
-        ["curve_id", "vendor", "curve_name"],
-        ["unit", "commodity", "country", "region", "time_zone"],
-        "attribute",
-        "value",
+    curves = read(spark, data_dir, "curves").select(
+        "curve_id", "vendor", "curve_name", "unit", "commodity", "country", "region", "time_zone"
     )
+    return unpivot_columns(curves, "attribute", "value", ["unit", "commodity", "country", "region", "time_zone"])
 
 
 def curves_unit_replace(spark: SparkSession, data_dir: str) -> DataFrame:
