@@ -137,3 +137,25 @@ def test_stream_upsert_survives_replay(spark, tmp_path):
     got = sorted((tuple(r) for r in spark.table(target).collect()), key=repr)
     want = sorted((tuple(r) for r in dedup_latest(spark.table(name), ["k"], ["updated_at", "v"]).collect()), key=repr)
     assert got == want and len(got) == 3
+
+
+def test_stream_append_drops_repeats_within_watermark(spark, tmp_path):
+    import pytest
+
+    from tablewright.streaming.streams import stream_append
+
+    name = "append_src_" + tmp_path.name.replace("-", "_")
+    target = name + "_out"
+    schema = "k string, ts timestamp, v double"
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION '{tmp_path}/src'")
+    spark.sql(f"CREATE TABLE {target} ({schema}) USING parquet LOCATION '{tmp_path}/dst'")
+    t = dt.datetime(2024, 1, 1)
+    spark.createDataFrame([("a", t, 1.0), ("a", t, 1.0), ("b", t, 2.0)], schema).write.insertInto(name)
+    spark.createDataFrame([("a", t, 1.0), ("c", t, 3.0)], schema).write.insertInto(name)
+    with pytest.raises(ValueError):
+        stream_append(stream_table(spark, name), target, str(tmp_path / "ck0"), dedup_keys=["k"])
+    query = stream_append(stream_table(spark, name, {"maxFilesPerTrigger": "1"}), target, str(tmp_path / "ck"),
+                          dedup_keys=["k", "ts"], event_time="ts", delay="1 day")
+    run_to_end(query)
+    spark.catalog.refreshTable(target)
+    assert sorted(r["k"] for r in spark.table(target).collect()) == ["a", "b", "c"]
