@@ -111,3 +111,17 @@ def test_table_sinks(spark):
     assert copy.count() == 1 and spark.table(name).count() == 2
     exported = sinks.json_export(spark.table(name), run_folder(spark, "export"), "t", now=T0)
     assert exported.endswith("t_20270101T000000") and spark.read.json(exported).count() == 2
+
+
+def test_overwrite_replaces_schema_only_on_request(spark):
+    db, _ = run_database(spark, "overwrite_schema")
+    name = f"{db}.t"
+    sinks.create_table(spark, sinks.TableSpec(name=name, schema=spark.createDataFrame([], "id bigint").schema,
+                                              comment="kept"))
+    sinks.write_append(spark.createDataFrame([(1,)], "id bigint"), name)
+    wider = spark.createDataFrame([(2, "b")], "id bigint, name string")
+    with pytest.raises(ValueError):
+        sinks.write_overwrite(wider, name)
+    sinks.write_overwrite(wider, name, overwrite_schema=True)
+    assert spark.table(name).columns == ["id", "name"] and spark.table(name).count() == 1
+    assert sinks.table_comment(spark, name) == "kept"
