@@ -10,6 +10,7 @@ then one aggregate over the flags, and quarantined rows one filter.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -21,6 +22,8 @@ from pyspark.sql import types as T
 
 from tablewright.functions.audit import time_literal, user_literal
 
+log = logging.getLogger(__name__)
+
 ERROR, WARN = "error", "warn"
 ERRORS, WARNINGS = "_errors", "_warnings"
 _FLAG = "__dq_pass_"
@@ -197,6 +200,35 @@ METRICS_SCHEMA = T.StructType(
 )
 
 
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("schema", T.StringType()),
+        T.StructField("table", T.StringType()),
+        T.StructField("json_data", T.StringType()),
+        T.StructField("errors", T.StringType()),
+        T.StructField("warnings", T.StringType()),
+        T.StructField("created_at", T.TimestampType()),
+        T.StructField("created_by", T.StringType()),
+        T.StructField("updated_at", T.TimestampType()),
+        T.StructField("updated_by", T.StringType()),
+    ]
+)
+
+
+def append_if_present(df: DataFrame, table: str | None) -> bool:
+    """Append rows to an existing table by column name; a missing table is skipped with
+    a warning (quality results must never stop a load)."""
+    if table is None:
+        return False
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        log.warning("table %s does not exist; skipping %s rows", table, "quality")
+        return False
+    columns = spark.table(table).columns
+    df.select(*[c for c in columns if c in df.columns]).write.mode("append").saveAsTable(table)
+    return True
+
+
 def quarantine_rows(
     checked: DataFrame,
     schema: str,

@@ -16,16 +16,8 @@ from tablewright.operators.dedup import distinct_keys, dedup_latest
 from tablewright.operators.history import initial_history, scd2_merge
 from tablewright.operators.mapping import apply_reference_groups, load_rules
 from tablewright.operators.merge import assign_identity, insert_new_keys
-from tablewright.operators.quality import (
-    Constraint,
-    check_and_split,
-    collect_rules,
-    constraint_violations,
-    quality_metrics,
-    quarantine_rows,
-    rules_for_table,
-    valid_rows,
-)
+from tablewright.operators.quality import Constraint, collect_rules, constraint_violations, rules_for_table
+from tablewright.plans.points import audit_tables, quality_gate
 from tablewright.plans.common import (
     CATALOG_ATTRIBUTES,
     CATALOG_KEY,
@@ -123,15 +115,8 @@ def curve_catalog_gated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     feed = read(spark, data_dir, "curve_feed")
     rules = collect_rules(rules_for_table(read(spark, data_dir, "quality_rules"), QUALITY_SCHEMA, "curve_feed"))
-    if rules:
-        checked = stage(check_and_split(feed, rules), "feed_checked")
-        db, _ = run_database(spark, "catalog_gate_audit")
-        quality_metrics(checked.drop("_errors", "_warnings"), rules, QUALITY_SCHEMA, "curve_feed",
-                        RUN_TIME, RUN_USER).write.saveAsTable(f"{db}.dq_metrics")
-        quarantine_rows(checked, QUALITY_SCHEMA, "curve_feed", RUN_TIME, RUN_USER).write.saveAsTable(
-            f"{db}.dq_quarantine"
-        )
-        feed = valid_rows(checked)
+    metrics, quarantine = audit_tables(spark, "catalog_gate_audit")
+    feed = quality_gate(feed, rules, metrics, quarantine, table="curve_feed")
     return _merge_feed(spark, data_dir, "catalog_gated_upsert", source=latest_feed(feed))
 
 

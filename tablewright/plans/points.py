@@ -19,7 +19,10 @@ from tablewright.operators.dedup import dedup_latest, late_arrivals
 from tablewright.operators.mapping import apply_reference_groups, load_rules
 from tablewright.operators.profile import profile_columns
 from tablewright.operators.quality import (
+    METRICS_SCHEMA,
+    QUARANTINE_SCHEMA,
     Alert,
+    append_if_present,
     alert_summary,
     check_and_split,
     collect_rules,
@@ -172,36 +175,53 @@ def curve_points_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(f"{db}.dq_quarantine")
 
 
-def quality_gate(df: DataFrame, rules, audit_db: str | None, table: str = POINTS_TABLE) -> DataFrame:
-    """Evaluate rules once (the checked rows are staged, since windowed rules span the
-    whole input), append metrics and quarantine rows when an audit database is given, and
-    return the rows that fail no error rule."""
+def quality_gate(
+    df: DataFrame,
+    rules,
+    metrics_table: str | None = None,
+    quarantine_table: str | None = None,
+    table: str = POINTS_TABLE,
+) -> DataFrame:
+    """Evaluate the rules once (the checked rows are staged, since windowed rules span
+    the whole input), append per-rule metrics and failing rows to their tables (a missing
+    table is skipped with a warning), and return the rows that fail no error rule.
+
+    With no rules the input passes unchanged and nothing is written.
+    """
     if not rules:
         return df
     checked = stage(check_and_split(df, rules), "quality_checked")
-    if audit_db is not None:
-        metrics = quality_metrics(checked.drop("_errors", "_warnings"), rules, QUALITY_SCHEMA, table,
-                                  RUN_TIME, RUN_USER)
-        metrics.write.mode("append").saveAsTable(f"{audit_db}.dq_metrics")
-        quarantine_rows(checked, QUALITY_SCHEMA, table, RUN_TIME, RUN_USER).write.mode("append").saveAsTable(
-            f"{audit_db}.dq_quarantine"
-        )
+    append_if_present(
+        quality_metrics(checked.drop("_errors", "_warnings"), rules, QUALITY_SCHEMA, table, RUN_TIME, RUN_USER),
+        metrics_table,
+    )
+    append_if_present(quarantine_rows(checked, QUALITY_SCHEMA, table, RUN_TIME, RUN_USER), quarantine_table)
     return valid_rows(checked)
 
 
+def audit_tables(spark: SparkSession, job: str) -> tuple[str, str]:
+    """Declare this run's quality metrics and quarantine tables."""
+    db, _ = run_database(spark, job)
+    metrics, quarantine = f"{db}.dq_metrics", f"{db}.dq_quarantine"
+    create_table(spark, TableSpec(name=metrics, schema=METRICS_SCHEMA))
+    create_table(spark, TableSpec(name=quarantine, schema=QUARANTINE_SCHEMA))
+    return metrics, quarantine
+
+
 def curve_points_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on the points that fail no error rule, recording metrics and quarantine."""
     prepare_session(spark)
-    db, _ = run_database(spark, "points_gate")
-    return quality_gate(points(spark, data_dir), selected_rules(spark, data_dir), db)
+    metrics, quarantine = audit_tables(spark, "points_gate")
+    return quality_gate(points(spark, data_dir), selected_rules(spark, data_dir), metrics, quarantine)
 
 
 def curve_points_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver curve table: rows passing error rules, latest version per key, canonical
     units and trimmed upper-case frequency."""
     prepare_session(spark)
-    db, _ = run_database(spark, "points_silver")
-    passed = quality_gate(points(spark, data_dir), selected_rules(spark, data_dir), db)
+    metrics, quarantine = audit_tables(spark, "points_silver")
+    db = metrics.split(".")[0]
+    passed = quality_gate(points(spark, data_dir), selected_rules(spark, data_dir), metrics, quarantine)
     latest = latest_points(passed)
     rules = load_rules(read(spark, data_dir, "mapping_rules"), ["unit"])
     mapped = apply_reference_groups(latest, rules, ["unit"])

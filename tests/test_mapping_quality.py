@@ -116,3 +116,16 @@ def test_alert_summary_sample_bound(spark):
                                                         Alert(2, "big", "t", "value > 100")]).collect()}
     assert out[1]["title"] == "Alert 1: null_value_t" and out[1]["match_count"] == 10
     assert len(out[1]["sample"]) == 5 and out[2]["match_count"] == 0 and out[2]["sample"] == []
+
+
+def test_gate_skips_missing_audit_tables(spark, caplog):
+    from tablewright.plans.points import audit_tables, quality_gate
+
+    df = spark.createDataFrame([(1, 1.0), (None, -1.0)], "id int, v double")
+    metrics, quarantine = audit_tables(spark, "gate_test")
+    with caplog.at_level("WARNING"):
+        passed = quality_gate(df, _checked_rules(), metrics, "no_such_db_table_x")
+    assert passed.count() == 1
+    assert spark.table(metrics).count() == 3
+    assert "does not exist" in caplog.text
+    assert quality_gate(df, [], metrics, quarantine).count() == 2
