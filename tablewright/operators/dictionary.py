@@ -23,15 +23,26 @@ TEXT_FIELDS = ("column_comment", "proposed_tag_key", "proposed_tag_value")
 def read_dictionary_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a pipe-delimited dictionary file with a header; doubled quotes escape quotes.
 
-    Adds ``line_no`` (1-based data line number) so later lines can win.
+    ``line_no`` numbers the data lines in file order (ids rise with the file offset, so
+    a later line always has a greater number), which is all that "later lines win"
+    needs.
     """
     raw = (
         spark.read.option("header", "true").option("sep", "|").option("quote", '"')
-        .option("escape", '"').csv(path)
+        .option("escape", '"').option("mode", "FAILFAST")
+        .schema(DICTIONARY_FILE_SCHEMA)
+        .csv(path)
     )
     return raw.withColumn("line_no", F.monotonically_increasing_id() + 1)
 
 
+# Columns of a data-dictionary file, in file order.
+DICTIONARY_FILE_SCHEMA = (
+    "catalog_name string, schema_name string, table_name string, column_name string, "
+    "column_comment string, proposed_tag_key string, proposed_tag_value string"
+)
+
+
 def reduce_entries(entries: DataFrame) -> DataFrame:
     """Empty text becomes NULL; one entry per key, the greatest ``line_no`` winning."""
     cleaned = entries.select(

@@ -32,6 +32,7 @@ from tablewright.sinks.tables import (
     TableSpec,
     create_table,
     licensed_view,
+    replace_rows,
     stage,
     upsert_table,
     write_append,
@@ -163,19 +164,17 @@ def curve_catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curve_catalog_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the history by applying the feed one UTC day of ``valid_from`` at a time.
-
-    After each day the history is written to a fresh folder and read back, which cuts
-    the lineage so that each day's plan stays the size of one merge.
-    """
+    """Rebuild the history by applying the feed one UTC day of ``valid_from`` at a time,
+    replacing the history table's rows after each day (each day's merge reads the table
+    the previous day left, so the lineage never grows)."""
     prepare_session(spark)
     feed = read(spark, data_dir, "curve_feed").withColumn("__day", F.to_date("valid_from"))
-    history = stage(initial_history(read(spark, data_dir, "curves"), CATALOG_KEY, CATALOG_ATTRIBUTES), "backfill")
+    start = initial_history(read(spark, data_dir, "curves"), CATALOG_KEY, CATALOG_ATTRIBUTES)
+    name = _history_table(spark, start, "catalog_history_backfill")
     days = [r["__day"] for r in feed.select("__day").distinct().orderBy("__day").collect()]
     for day in days:
         batch = feed.where(F.col("__day").eqNullSafe(F.lit(day))).drop("__day")
-        history = stage(scd2_merge(history, batch, CATALOG_KEY, CATALOG_ATTRIBUTES), "backfill")
-    name = _history_table(spark, history, "catalog_history_backfill")
+        replace_rows(scd2_merge(spark.table(name), batch, CATALOG_KEY, CATALOG_ATTRIBUTES), name)
     return spark.table(name)
 
 
