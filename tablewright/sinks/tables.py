@@ -1,10 +1,10 @@
 """Declared tables and the writes that load them.
 
-Tables are Parquet tables in the session catalog with an explicit location.  Parquet
-has no transaction log, so a merge is computed as a DataFrame, written to a staging
-folder, and then replaces the table's rows from there: the write never reads the table
-it overwrites, and the staged copy stays in place until the overwrite has succeeded.
-This assumes one writer per table at a time.
+Tables are Parquet tables in the session catalog.  Parquet has no transaction log, so a
+merge is computed as a DataFrame and written once to a fresh folder, and the catalog
+then points the table at it; partitioned tables instead overwrite only the partitions a
+load touches, from a staged copy.  Either way a write never reads the files it
+replaces.  This assumes one writer per table at a time.
 """
 
 from __future__ import annotations
@@ -200,13 +200,27 @@ def stage(df: DataFrame, job: str = "staging") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def is_partitioned(spark: SparkSession, name: str) -> bool:
+    return any(c.isPartition for c in spark.catalog.listColumns(name))
+
+
 def replace_rows(df: DataFrame, name: str, staged: bool = False) -> None:
     """Replace every row of a table with the frame's rows.
 
-    The frame is staged first unless the caller says it already reads a staged copy,
-    so the overwrite never reads the table it replaces.
+    An unpartitioned table gets its new rows written once to a fresh folder under the
+    checkpoint folder, and then the catalog points the table there: readers see the old
+    rows or the new ones, never a half-written table, and the previous files stay where
+    they were.  A partitioned table is overwritten in place from a staged copy (unless
+    the caller says the frame already reads one), so the write never reads what it
+    replaces.
     """
     spark = df.sparkSession
+    if not is_partitioned(spark, name):
+        path = run_folder(spark, "table_version")
+        _ordered_for_insert(spark, name, df).write.parquet(path)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(path)}")
+        spark.catalog.refreshTable(name)
+        return
     if not staged:
         df = stage(df)
     _ordered_for_insert(spark, name, df).write.insertInto(name, overwrite=True)
