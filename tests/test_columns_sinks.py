@@ -125,3 +125,17 @@ def test_overwrite_replaces_schema_only_on_request(spark):
     sinks.write_overwrite(wider, name, overwrite_schema=True)
     assert spark.table(name).columns == ["id", "name"] and spark.table(name).count() == 1
     assert sinks.table_comment(spark, name) == "kept"
+
+
+def test_replace_rows_switches_location_and_keeps_previous_files(spark):
+    db, _ = run_database(spark, "replace_rows")
+    name = f"{db}.t"
+    sinks.create_table(spark, sinks.TableSpec(name=name, schema=spark.createDataFrame([], "id bigint").schema))
+    sinks.write_append(spark.createDataFrame([(1,), (2,)], "id bigint"), name)
+    before = sinks.table_location(spark, name)
+    old_rows = spark.read.parquet(before).count()
+    sinks.replace_rows(spark.table(name).where("id = 2"), name)
+    after = sinks.table_location(spark, name)
+    assert after != before
+    assert [r["id"] for r in spark.table(name).collect()] == [2]
+    assert spark.read.parquet(before).count() == old_rows == 2
