@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import bpe, decontamination, line_dedup, near_dedup, quality_forest, secrets, sharding, toxicity
+from tablewright.llm import bpe, decontamination, line_dedup, near_dedup, quality_forest, secret_scan, sharding, toxicity
 from tablewright.plans.common import read
 from tablewright.workspace import ensure_checkpoint_dir
 
@@ -48,7 +48,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     of_kind = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
     counts = [F.size(of_kind(k)).cast("bigint").alias(f"n_{k}") for k in ("assign", "access", "hex")]
-    return secrets.scan_documents(read(spark, data_dir, "documents")).select(
+    return secret_scan.scan_documents(read(spark, data_dir, "documents")).select(
         "doc_id", *counts, F.sha2(joined(of_kind("assign", "access", "hex")), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"),
     )
