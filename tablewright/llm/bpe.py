@@ -207,9 +207,7 @@ class _Segment:
         if len(self.held) > LONG:
             found = self.bpe.pattern.findall(self.held)
             if len(found[-1]) > LONG:
-                start = len(self.held) - len(found[-1])
-                out += self.bpe._pretokens(self.held[:start])
-                self.held = self.held[start:]
+                out += self._known(found[:-1])
                 kind = next(k for k in self.bpe.kinds if k.fullmatch(self.held[-1]))
                 self.open = (kind, _Window(self.bpe))
                 if self.held[0] == " " and kind is not self.bpe.kinds[0]:
@@ -217,11 +215,13 @@ class _Segment:
                     self.held = self.held[1:]
                 out += self._continue(final=False)
             elif len(found) > 2:  # the end of the last but one may still move, as in 'r and 're
-                start = len(self.held) - len(found[-1]) - len(found[-2])
-                out += self.bpe._pretokens(self.held[:start])
-                self.held = self.held[start:]
+                out += self._known(found[:-2])
         return out
 
+    def _known(self, pretokens: list[str]) -> bytes:
+        self.held = self.held[sum(map(len, pretokens)) :]
+        return b"".join(map(self.bpe.tokens.__getitem__, pretokens))
+
     def _continue(self, final: bool) -> bytes:
         """Pass on what belongs to the open long pre-token, and close it when something else follows."""
         kind, window = self.open
