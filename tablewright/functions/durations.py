@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accepted duration text: time units after "PT", date units after "P".
-DURATION_PATTERN = r"^P(?:T([0-9]+)([SMH])|([0-9]+)([DMY]))$"
+DURATION_PATTERN = r"^P(?:T([0-9]+)([SMH])|([0-9]+)([DMY]))\z"
 
 # Seconds per unit when formatting a gap: minute, hour, day, 30-day month, 365-day year.
 SECONDS_PER_MINUTE = 60
@@ -20,18 +20,29 @@ SECONDS_PER_DAY = 86_400
 SECONDS_PER_MONTH = 2_592_000
 SECONDS_PER_YEAR = 31_536_000
 
+# Sums from the year 9999 on give NULL.
+LAST_YEAR = 9999
+LAST_MICROS = 253_370_764_800_000_000
+
 
 def add_iso_duration(ts: Column, duration: Column) -> Column:
     """``ts`` plus a single-unit ISO-8601 duration, or NULL for unsupported text."""
-    time_n = F.regexp_extract(duration, DURATION_PATTERN, 1).try_cast("int")
+    time_n = F.regexp_extract(duration, DURATION_PATTERN, 1).try_cast("bigint")
     time_unit = F.regexp_extract(duration, DURATION_PATTERN, 2)
     date_n = F.regexp_extract(duration, DURATION_PATTERN, 3).try_cast("int")
     date_unit = F.regexp_extract(duration, DURATION_PATTERN, 4)
+    years = F.when(date_unit == "Y", date_n).when(date_unit == "M", date_n / 12).otherwise(date_n / 365)
+    date_n = F.when(F.year(ts) + years < LAST_YEAR, date_n)
+
+    def later(seconds: int) -> Column:
+        micros = F.try_add(F.unix_micros(ts), F.try_multiply(time_n, F.lit(seconds * 1_000_000).cast("bigint")))
+        return F.timestamp_micros(F.when(micros < LAST_MICROS, micros))
+
     # timestampadd clamps month and year steps to the last day of the month.
     return (
-        F.when(time_unit == "S", F.timestamp_add("SECOND", time_n, ts))
-        .when(time_unit == "M", F.timestamp_add("MINUTE", time_n, ts))
-        .when(time_unit == "H", F.timestamp_add("HOUR", time_n, ts))
+        F.when(time_unit == "S", later(1))
+        .when(time_unit == "M", later(SECONDS_PER_MINUTE))
+        .when(time_unit == "H", later(SECONDS_PER_HOUR))
         .when(date_unit == "D", F.timestamp_add("DAY", date_n, ts))
         .when(date_unit == "M", F.timestamp_add("MONTH", date_n, ts))
         .when(date_unit == "Y", F.timestamp_add("YEAR", date_n, ts))

@@ -86,7 +86,7 @@ def dictionary_sync(entries: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def _blank_to_null(c: str):
-    return F.when(F.trim(F.col(c)) == "", F.lit(None)).otherwise(F.col(c))
+    return F.when(F.col(c) == "", F.lit(None)).otherwise(F.col(c))
 
 
 def dictionary_drift(

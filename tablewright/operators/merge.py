@@ -157,6 +157,11 @@ def upsert(
     return flagged.select(*out)
 
 
+def repeated_keys(source: DataFrame, keys: Sequence[str] | str) -> DataFrame:
+    """Keys that several source rows share, with their number as ``source_rows``; NULLs are equal."""
+    return source.groupBy(*as_list(keys)).agg(F.count(F.lit(1)).alias("source_rows")).where("source_rows > 1")
+
+
 def conform_to(
     source: DataFrame,
     schema: T.StructType,

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 # Relative standard deviation asked of the distinct-count sketch (HyperLogLog++): 2%
 # keeps estimates well inside a 5% error while the sketch stays small (4096 registers).
-DISTINCT_RSD = 0.02
+DISTINCT_RSD = 0.0125
 
 
 def profile_columns(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

@@ -81,7 +81,7 @@ def _merge_feed(spark: SparkSession, data_dir: str, job: str, source=None, **opt
     if source is None:
         source = latest_feed(read(spark, data_dir, "curve_feed"))
     return upsert_table(
-        source, name, CATALOG_KEY, drop_duplicates=False,
+        source, name, CATALOG_KEY, drop_duplicates=False, unique_keys=True,
         insert_defaults=CATALOG_DEFAULTS, update_defaults=UPDATE_DEFAULTS, **options,
     )
 
@@ -121,6 +121,27 @@ def curve_catalog_gated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge_feed(spark, data_dir, "catalog_gated_upsert", source=latest_feed(feed))
 
 
+def curve_feed_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue keys that the feed delivers more than once: how many rows, how many of
+    them differ, and whether the catalogue has the key.  The feed is merged as it is only
+    when there are none."""
+    prepare_session(spark)
+    feed, curves = read(spark, data_dir, "curve_feed"), read(spark, data_dir, "curves")
+    records = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("__n"))
+    repeated = records.groupBy(*CATALOG_KEY).agg(
+        F.sum("__n").alias("feed_rows"), F.count(F.lit(1)).alias("distinct_rows")
+    ).where("feed_rows > 1").alias("r")
+    known = curves.select(*CATALOG_KEY).distinct().withColumn("__known", F.lit(True)).alias("c")
+    same = F.expr(" and ".join(f"r.{k} <=> c.{k}" for k in CATALOG_KEY))
+    conflicts = stage(repeated.join(known, same, "left").select(
+        "r.*", F.col("__known").isNotNull().alias("in_catalogue")
+    ), "merge_conflicts")
+    if conflicts.isEmpty():
+        name = catalog_table(spark, curves, "unreduced_merge")
+        upsert_table(feed, name, CATALOG_KEY, drop_duplicates=False, insert_defaults=CATALOG_DEFAULTS, update_defaults=UPDATE_DEFAULTS)
+    return conflicts
+
+
 def curve_catalog_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append feed records whose key (plain equality) is not yet in the catalogue."""
     prepare_session(spark)
@@ -222,9 +243,25 @@ CATALOG_CONSTRAINTS = (
 
 def curves_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the catalogue's declared constraints in a merge result, per
-    constraint (a write is refused unless all are zero)."""
-    merged = curve_catalog_upsert(spark, data_dir).drop("_action")
-    return constraint_violations(merged, CATALOG_CONSTRAINTS)
+    constraint.  The catalogue is only written when all are zero."""
+    prepare_session(spark)
+    name = catalog_table(spark, read(spark, data_dir, "curves"), "constraint_check")
+    return checked_merge(latest_feed(read(spark, data_dir, "curve_feed")), name)
+
+
+def checked_merge(feed: DataFrame, name: str) -> DataFrame:
+    """Merge a feed into the catalogue table unless the result violates a constraint.
+
+    Returns the violating rows per constraint; with any, the table stays as it is.
+    """
+    merged = upsert_table(
+        feed, name, CATALOG_KEY, drop_duplicates=False, unique_keys=True, write=False,
+        insert_defaults=CATALOG_DEFAULTS, update_defaults=UPDATE_DEFAULTS,
+    ).drop("_action")
+    violations = stage(constraint_violations(merged, CATALOG_CONSTRAINTS), "constraint_violations")
+    if violations.where("violating_rows <> 0").isEmpty():
+        replace_rows(merged, name, staged=True)
+    return violations
 
 
 INSERT_COLUMNS = (
@@ -266,7 +303,7 @@ def declared_curves_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     if create_table(spark, spec):
         write_append(curves, name)
     upsert_table(
-        latest_feed(read(spark, data_dir, "curve_feed")), name, None, drop_duplicates=False,
+        latest_feed(read(spark, data_dir, "curve_feed")), name, None, drop_duplicates=False, unique_keys=True,
         insert_defaults=CATALOG_DEFAULTS, update_defaults=UPDATE_DEFAULTS,
     )
     return spark.table(name).select(*curves.columns)

@@ -23,5 +23,5 @@ def load_feed_with_summary(
     write the table, and return the number of rows per merge action
     (inserted, updated, unchanged, kept)."""
     latest = dedup_latest(feed, keys, order_cols)
-    merged = upsert_table(latest, table, keys, drop_duplicates=False, **merge_options)
+    merged = upsert_table(latest, table, keys, drop_duplicates=False, unique_keys=True, **merge_options)
     return action_counts(merged)

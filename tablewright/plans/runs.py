@@ -67,14 +67,15 @@ def model_runs_table(spark: SparkSession, name: str, schema: T.StructType) -> st
 def load_model_runs(staged: DataFrame, table: str) -> DataFrame:
     """Load staged model runs into a bronze table: clean names, keep rows past the
     table's high-water mark on ``file_creation_utc``, stamp creation, keep the latest row
-    per key and merge by key.  Returns the merged rows with ``_action``."""
+    per key and merge by key, never replacing a newer row.  Returns the merged rows with ``_action``."""
     spark = staged.sparkSession
     cleaned = clean_staging_names(staged, NAME_ACRONYMS)
     fresh = incremental_scan(cleaned, "file_creation_utc", target=spark.table(table))
     stamped = with_creation_stamp(fresh)
     latest = dedup_latest(stamped, MODEL_RUN_KEY, MODEL_RUN_ORDER)
+    newer = F.struct(*[F.col(f"s.{c}") for c in MODEL_RUN_ORDER]) > F.struct(*[F.col(f"t.{c}") for c in MODEL_RUN_ORDER])
     return upsert_table(
-        latest, table, MODEL_RUN_KEY, drop_duplicates=False, updated_columns=(),
+        latest, table, MODEL_RUN_KEY, drop_duplicates=False, unique_keys=True, updated_columns=(), guard=newer,
         partition_col="delivery_month", partition_expr="trunc(delivery_start_utc, 'MM')",
     )
 
@@ -90,6 +91,21 @@ def model_runs_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name).drop("delivery_month")
 
 
+QUANTILES = ("p10", "p50", "p90")
+
+
+def model_runs_quantile_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest p10, p50 and p90 of every run, series and delivery side by side."""
+    prepare_session(spark)
+    suffix = F.regexp_extract("series_key", rf"\.({'|'.join(QUANTILES)})\z", 1)
+    runs = read(spark, data_dir, "model_runs").where(suffix != "")
+    latest = dedup_latest(runs, MODEL_RUN_KEY, MODEL_RUN_ORDER)
+    series = F.expr("left(series_key, length(series_key) - 4)").alias("series")
+    return latest.groupBy("run_id", series, "delivery_start_utc").agg(
+        *[F.max(F.when(suffix == q, F.col("value_mw"))).alias(q) for q in QUANTILES]
+    )
+
+
 TODAY = RUN_TIME
 CONFIGURED_START = dt.datetime(2026, 1, 1, tzinfo=UTC)
 
@@ -168,7 +184,7 @@ def ingest_payloads(payloads: DataFrame, forecast: str, quarantine: str) -> None
         F.col("t.received_at"), F.col("t.payload_id")
     )
     upsert_table(
-        forecast_points(payloads), forecast, FORECAST_KEY, drop_duplicates=False, smart_update=False,
+        forecast_points(payloads), forecast, FORECAST_KEY, drop_duplicates=False, unique_keys=True, smart_update=False,
         guard=newer, ignore_columns=(), created_columns=(), updated_columns=(),
         partition_col="value_month", partition_expr="trunc(value_at, 'MM')",
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.operators.dedup import as_list, dedup_before_write
-from tablewright.operators.merge import ACTION, upsert
+from tablewright.operators.merge import ACTION, repeated_keys, upsert
 from tablewright.workspace import run_folder
 
 PRIMARY_KEYS_PROPERTY = "primary_keys"
@@ -204,6 +204,18 @@ def is_partitioned(spark: SparkSession, name: str) -> bool:
     return any(c.isPartition for c in spark.catalog.listColumns(name))
 
 
+def _insert_over(spark: SparkSession, name: str, df: DataFrame, mode: str) -> None:
+    """Overwrite a table (``static``) or the frame's partitions of it (``dynamic``), whatever the session's mode."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, "static")
+    spark.conf.set(key, mode)
+    try:
+        _ordered_for_insert(spark, name, df).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
+    spark.catalog.refreshTable(name)
+
+
 def replace_rows(df: DataFrame, name: str, staged: bool = False) -> None:
     """Replace every row of a table with the frame's rows.
 
@@ -223,8 +235,7 @@ def replace_rows(df: DataFrame, name: str, staged: bool = False) -> None:
         return
     if not staged:
         df = stage(df)
-    _ordered_for_insert(spark, name, df).write.insertInto(name, overwrite=True)
-    spark.catalog.refreshTable(name)
+    _insert_over(spark, name, df, "static")
 
 
 def write_overwrite(df: DataFrame, name: str, overwrite_schema: bool = False) -> None:
@@ -269,14 +280,7 @@ def write_partition_overwrite(df: DataFrame, name: str) -> None:
     spark = df.sparkSession
     if _reads_table(df, name):
         df = stage(df)
-    mode_key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(mode_key, "static")
-    spark.conf.set(mode_key, "dynamic")
-    try:
-        _ordered_for_insert(spark, name, df).write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(mode_key, before)
-    spark.catalog.refreshTable(name)
+    _insert_over(spark, name, df, "dynamic")
 
 
 def touched_partitions(target: DataFrame, incoming: DataFrame, partition_col: str) -> DataFrame:
@@ -299,6 +303,7 @@ def upsert_table(
     keys: Sequence[str] | str | None = None,
     *,
     drop_duplicates: bool = True,
+    unique_keys: bool = False,
     order_by_col: str | None = "updated_at",
     write: bool = True,
     partition_col: str | None = None,
@@ -307,7 +312,9 @@ def upsert_table(
 ) -> DataFrame:
     """Merge a frame into a stored table by key and return the merged rows with ``_action``.
 
-    Keys default to those recorded on the table; a table without keys is refused.  The
+    Keys default to those recorded on the table; a table without keys is refused, and so is
+    a source that repeats a key, before anything is written.  ``unique_keys`` says that the
+    caller has already reduced the source to one row per key, which saves the check.  The
     merged rows are staged once; the table is then overwritten from the staged copy.
 
     For a table partitioned by ``partition_col``, a value derived from the key by
@@ -321,6 +328,8 @@ def upsert_table(
         raise ValueError(f"no keys given or recorded for table {name}")
     if drop_duplicates:
         source = dedup_before_write(source, keys, order_by_col)
+    elif not unique_keys and not repeated_keys(source, keys).isEmpty():
+        raise ValueError(f"several source rows share a key of table {name}; reduce them to one first")
     target = spark.table(name)
     if partition_col:
         source = source.withColumn(partition_col, F.expr(partition_expr))

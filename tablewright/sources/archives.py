@@ -13,7 +13,7 @@ from __future__ import annotations
 import io
 import os
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,38 +25,25 @@ RECORD_SCHEMA = "archive string, member string, record_no long, record string"
 _BATCH = 10_000
 
 
-def split_records(text: str) -> Iterator[str]:
-    """Split CSV text into records, keeping quoted line breaks inside their record."""
+def split_records(lines: Iterable[str]) -> Iterator[str]:
+    """Join the lines of CSV text to records, keeping quoted line breaks inside their record.
+
+    Lines end in a line feed, which may follow a carriage return; nothing else ends one.
+    """
     pending: list[str] = []
     quotes = 0
-    for line in text.splitlines():
+    for line in lines:
         pending.append(line)
         quotes += line.count('"')
         if quotes % 2 == 0:
-            yield "\n".join(pending)
+            yield "".join(pending).removesuffix("\n").removesuffix("\r")
             pending, quotes = [], 0
     if pending:
-        yield "\n".join(pending)
+        yield "".join(pending)
 
 
 def unzip_records(header: bool, member_suffix: str, batch_rows: int = _BATCH):
-    """The per-partition function of :func:`zip_csv_ingest`.
-
-    It is built here, with everything it needs inside it, so Spark ships it to Python
-    workers by value and they need nothing but the standard library and pandas.
-    """
-
-    def records(text: str) -> Iterator[str]:
-        pending: list[str] = []
-        quotes = 0
-        for line in text.splitlines():
-            pending.append(line)
-            quotes += line.count('"')
-            if quotes % 2 == 0:
-                yield "\n".join(pending)
-                pending, quotes = [], 0
-        if pending:
-            yield "\n".join(pending)
+    """The per-partition function of :func:`zip_csv_ingest`; members are read line by line."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: dict[str, list] = {"archive": [], "member": [], "record_no": [], "record": []}
@@ -67,8 +54,8 @@ def unzip_records(header: bool, member_suffix: str, batch_rows: int = _BATCH):
                     for info in zf.infolist():
                         if info.is_dir() or not info.filename.lower().endswith(member_suffix):
                             continue
-                        text = zf.read(info).decode("utf-8")
-                        for i, rec in enumerate(records(text)):
+                        lines = io.TextIOWrapper(zf.open(info), encoding="utf-8", newline="\n")
+                        for i, rec in enumerate(split_records(lines)):
                             if header and i == 0:
                                 continue
                             out["archive"].append(archive)
@@ -93,7 +80,7 @@ def zip_csv_ingest(
 ) -> DataFrame:
     """One row per CSV record of every member of every ZIP archive in ``directory``:
     ``archive``, ``member``, then the declared columns."""
-    options = {k: v for k, v in (csv_options or {}).items() if k not in ("header", "mode")}
+    options = {k: v for k, v in (csv_options or {}).items() if k != "header"}
     archives = (
         spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(directory)
         .select("path", "content")

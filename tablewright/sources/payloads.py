@@ -1,21 +1,30 @@
 """Landed forecast payloads: one JSON document per row, flattened to one row per point.
 
 A payload looks like ``{"curve", "issued", "tag", "frequency", "points": [[epoch_ms,
-value|null], ...]}``.  Parsing is JVM-side (``try_parse_json`` to recognise invalid
-documents, ``from_json`` to read the points), and flattening is an ``explode``.
+value|null], ...]}``.  Parsing is JVM-side, and flattening is an ``explode``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAYLOAD_SCHEMA = "struct<curve:string, issued:string, tag:string, frequency:string, points:array<array<double>>>"
 
 
+def is_json(text: Column) -> Column:
+    """Whether a text is valid JSON.
+
+    ``try_parse_json`` also refuses documents that are too large for a variant or repeat a
+    key, so what it refuses is read again as plain JSON up to the closing bracket.
+    """
+    whole = F.get_json_object(text, "$").isNotNull() & F.rtrim(text).rlike(r"[\]}]\z")
+    return F.coalesce(F.try_parse_json(text).isNotNull() | whole, F.lit(False))
+
+
 def with_validity(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``_valid_json``: whether the payload text parses as JSON."""
-    return payloads.withColumn("_valid_json", F.try_parse_json(F.col(payload_col)).isNotNull())
+    return payloads.withColumn("_valid_json", is_json(F.col(payload_col)))
 
 
 def flatten_points(
@@ -28,7 +37,7 @@ def flatten_points(
 
     Payloads that do not parse, or have no points, give no rows.
     """
-    valid = payloads.where(F.try_parse_json(F.col(payload_col)).isNotNull())
+    valid = payloads.where(is_json(F.col(payload_col)))
     parsed = valid.select(*keep, F.from_json(F.col(payload_col), PAYLOAD_SCHEMA).alias("__p"))
     points = parsed.select(*keep, F.explode("__p.points").alias("__pt"))
     return points.select(
@@ -40,4 +49,4 @@ def flatten_points(
 
 def invalid_payloads(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Payloads whose text is not valid JSON."""
-    return payloads.where(F.try_parse_json(F.col(payload_col)).isNull())
+    return payloads.where(~is_json(F.col(payload_col)))

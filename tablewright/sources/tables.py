@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def table_scan(
@@ -30,9 +31,17 @@ def table_scan(
     return reader.load(table)
 
 
-def high_water_mark(target: DataFrame, column: str):
-    """The greatest value of ``column`` in ``target`` (None when empty)."""
-    return target.agg(F.max(column).alias("m")).first()["m"]
+def high_water_mark(target: DataFrame, column: str, back: dt.timedelta = dt.timedelta(0)):
+    """The greatest value of ``column`` in ``target`` (None when empty), less ``back``.
+
+    A timestamp comes back as a literal made from its microseconds: as a Python value it
+    would pass through the local time of the machine, which repeats an hour every autumn.
+    """
+    if isinstance(target.schema[column].dataType, T.TimestampType):
+        micros = target.agg(F.unix_micros(F.max(column)).alias("m")).first()["m"]
+        return None if micros is None else F.timestamp_micros(F.lit(micros - back // dt.timedelta(microseconds=1)))
+    top = target.agg(F.max(column).alias("m")).first()["m"]
+    return top - back if top is not None and back else top
 
 
 def incremental_scan(
@@ -57,10 +66,9 @@ def incremental_scan(
 
 def lookback_scan(df: DataFrame, column: str, days: float) -> DataFrame:
     """Rows with ``column >= max(column) - days``: inclusive, anchored on the data."""
-    top = high_water_mark(df, column)
-    if top is None:
+    cutoff = high_water_mark(df, column, dt.timedelta(days=days))
+    if cutoff is None:
         return df.limit(0)
-    cutoff = top - dt.timedelta(days=days)
     return df.where(F.col(column) >= F.lit(cutoff))
 
 

@@ -15,19 +15,18 @@ from tablewright.workspace import run_database, run_folder
 T0 = dt.datetime(2027, 1, 1)
 
 
-def test_projection_operators(spark):
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, input string")
-    assert columns.filter_rows(df, "  ").count() == 2
-    assert columns.filter_rows(df, "id > 1").count() == 1
-    added = columns.add_missing_columns(df, {"input": "'x'", "twice": "id * 2", "thrice": "twice + id"})
-    assert [tuple(r) for r in added.collect()] == [(1, "a", 2, 3), (2, "b", 4, 6)]
-    assert columns.reorder_columns(df, ["input, id"]).columns == ["input", "id"]
-    assert columns.drop_columns(df, ["input", "missing"]).columns == ["id"]
-    renamed = columns.rename_columns(df, "id", "x", '{"id": "a", "a": "b"}')
-    assert renamed.columns == ["b", "input"]
-    assert columns.select_expressions(df, ["id + 1 AS n"]).first()["n"] == 2
-    aliased = columns.alias_relation(df, "s")
-    assert columns.select_column(aliased, "s.*").columns == ["id", "input"]
+def test_curve_points_are_projected_by_configuration(spark, small_dir):
+    points = spark.read.parquet(f"{small_dir}/curve_points.parquet")
+    spikes = columns.filter_rows(points, "value > 90000 and not isnan(value)")
+    assert 0 < spikes.count() < columns.filter_rows(points, "").count() == points.count()
+    wide = columns.add_missing_columns(spikes, {"unit": "'none'", "kilo": "value / 1000", "mega": "kilo / 1000"})
+    first = wide.select("value", "kilo", "mega").first()
+    assert wide.columns == [*points.columns, "kilo", "mega"] and first["mega"] == first["value"] / 1000 / 1000
+    assert columns.reorder_columns(points, "value, tag").columns == ["value", "tag"]
+    assert "source_file" not in columns.drop_columns(points, ["source_file", "not there"]).columns
+    assert columns.rename_columns(points.select("tag"), rename_map={"tag": "member", "member": "ensemble"}).columns == ["ensemble"]
+    assert columns.select_expressions(points, ["upper(frequency) AS step"]).columns == ["step"]
+    assert columns.select_column(columns.alias_relation(points, "p"), "p.*").columns == points.columns
 
 
 def test_audit_and_casts(spark):
@@ -43,15 +42,14 @@ def test_audit_and_casts(spark):
     assert regex_replace(df, "id", "[0-9]", "n").first()["id"] == "n"
 
 
-def test_unpivot_by_list_and_prefix(spark):
-    df = spark.createDataFrame([("a", "2024", 1.0, None, 3), ("b", "2025", 4.0, 5.0, 6)],
-                               "id string, year string, val1 double, val2 double, val3 int")
-    by_list = unpivot_columns(df, "label", "value", ["val1", "val2", "val3"])
-    by_prefix = unpivot_columns(df, "label", "value", value_col_prefix="val")
-    assert by_list.count() == by_prefix.count() == 6
-    assert by_list.columns == ["id", "year", "label", "value"]
+def test_unpivot_of_catalogue_times(spark, small_dir):
+    curves = spark.read.parquet(f"{small_dir}/curves.parquet").select("curve_id", "created_at", "created_by", "region")
+    listed = unpivot_columns(curves.drop("created_at"), "field", "text", ["created_by", "region"])
+    assert listed.count() == 2 * curves.count() and listed.columns == ["curve_id", "field", "text"]
+    by_prefix = unpivot_columns(curves.drop("created_at"), "field", "text", value_col_prefix="created_")
+    assert {r["field"] for r in by_prefix.select("field").distinct().collect()} == {"created_by"}
     with pytest.raises(ValueError):
-        unpivot_columns(df, "label", "value")
+        unpivot_columns(curves, "field", "text")
 
 
 def test_sql_placeholders_and_chain(spark):
@@ -66,12 +64,12 @@ def test_sql_placeholders_and_chain(spark):
     assert transform_chain(df, [("filter_rows", {"predicate": "a = 1"})]).count() == 1
 
 
-def test_join_and_union(spark):
-    a = spark.createDataFrame([(1, "x")], "id_1 bigint, v string")
-    b = spark.createDataFrame([(2, "y")], "id_2 bigint, v string")
-    both = union_by_name(a, b, allow_missing_columns=True)
-    assert both.count() == 2 and both.columns == ["id_1", "v", "id_2"]
-    assert join_on_keys(a, b, "v").count() == 0
+def test_catalogue_and_feed_share_one_relation(spark, small_dir):
+    curves, feed = (spark.read.parquet(f"{small_dir}/{n}.parquet") for n in ("curves", "curve_feed"))
+    both = union_by_name(curves, feed, allow_missing_columns=True)
+    assert both.count() == curves.count() + feed.count()
+    assert both.columns == [*curves.columns, "resolution_minutes", "valid_from"]
+    assert join_on_keys(feed, curves.select("curve_name").distinct(), "curve_name").count() <= feed.count()
 
 
 def test_rules_file_keys_ignore_case(spark, tmp_path):

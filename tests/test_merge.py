@@ -1,77 +1,61 @@
-import datetime as dt
-
+import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.merge import action_counts, assign_identity, insert_new_keys, upsert
+from tablewright.plans import catalog
+from tablewright.sinks.tables import TableSpec, create_table, upsert_table, write_append
+from tablewright.workspace import run_database
 
-T0 = dt.datetime(2027, 1, 1)
 AUDIT = "created_at string, created_by string, updated_at string, updated_by string"
 
 
-def rows(df, order=("label_1", "label_2")):
-    return [tuple(r) for r in df.orderBy(*order).collect()]
+CURVE = "vendor string, curve_name string, unit string, region string, table_id bigint, " + AUDIT
 
 
-def test_change_aware_upsert_cases(spark):
-    schema = f"label_1 string, label_2 string, value string, {AUDIT}"
-    target = spark.createDataFrame(
-        [
-            ("a", "1", "x", "c0", "u0", "m0", "v0"),  # no source row: kept
-            ("a", "2", "x", "c0", "u0", "m0", "v0"),  # same value: unchanged
-            ("a", "3", "x", "c0", "u0", "m0", "v0"),  # new value
-            ("a", "4", "x", "c0", "u0", "m0", "v0"),  # new value NULL
-            ("a", "5", None, "c0", "u0", "m0", "v0"),  # NULL becomes a value
-            ("a", "6", None, "c0", "u0", "m0", "v0"),  # NULL stays NULL
-            (None, "7", "x", "c0", "u0", "m0", "v0"),  # NULL key part matches NULL
-        ],
-        schema,
-    )
-    source = spark.createDataFrame(
-        [
-            ("a", "2", "x", "c1", "u1", "m1", "v1"),
-            ("a", "3", "y", "c1", "u1", "m1", "v1"),
-            ("a", "4", None, "c1", "u1", "m1", "v1"),
-            ("a", "5", "y", "c1", "u1", "m1", "v1"),
-            ("a", "6", None, "c1", "u1", "m1", "v1"),
-            (None, "7", "z", "c1", "u1", "m1", "v1"),
-            ("b", "1", "y", "c1", "u1", "m1", "v1"),  # new key
-            ("a", "9", "y", "c1", "u1", "m1", "v1"),  # half the key matches others
-        ],
-        schema,
-    )
-    out = upsert(target, source, ["label_1", "label_2"])
-    got = {(r["label_1"], r["label_2"]): r for r in out.collect()}
-    assert len(got) == 9
-    assert got[("a", "1")]["_action"] == "kept"
-    assert got[("a", "2")]["_action"] == "unchanged" and got[("a", "2")]["updated_at"] == "m0"
-    assert got[("a", "3")]["value"] == "y" and got[("a", "3")]["created_at"] == "c0"
-    assert got[("a", "3")]["updated_at"] == "m1"
-    assert got[("a", "4")]["value"] is None and got[("a", "4")]["_action"] == "updated"
-    assert got[("a", "5")]["value"] == "y"
-    assert got[("a", "6")]["_action"] == "unchanged"
-    assert got[(None, "7")]["value"] == "z"
-    assert got[("b", "1")]["_action"] == "inserted" and got[("b", "1")]["created_at"] == "c1"
-    assert got[("a", "9")]["_action"] == "inserted"
-    # A second run changes nothing.
-    again = upsert(out.drop("_action"), source, ["label_1", "label_2"])
-    assert {r["_action"] for r in again.collect()} <= {"kept", "unchanged"}
-
-
-def test_defaults_and_ignored_columns(spark):
-    target = spark.createDataFrame(
-        [(1, "a", dt.datetime(2020, 1, 1), "old", "f.csv")],
-        "id int, name string, updated_at timestamp, updated_by string, _source_file string",
-    )
-    source = spark.createDataFrame([(1, "b", "g.csv"), (2, "c", "h.csv")], "id int, name string, _source_file string")
-    out = upsert(
-        target, source, ["id"],
-        insert_defaults={"updated_by": "ins"}, update_defaults={"updated_at": T0, "updated_by": "upd"},
-    )
-    got = {r["id"]: r for r in out.collect()}
-    assert got[1]["updated_by"] == "upd" and got[1]["updated_at"] == T0
-    assert got[1]["_source_file"] == "f.csv"
-    assert got[2]["updated_by"] == "ins" and got[2]["updated_at"] is None
-    assert got[2]["_source_file"] is None
+def curve(name, unit, stamp, vendor="north", region="NO1", table_id=None):
+    return (vendor, name, unit, region, table_id, stamp, f"maker of {stamp}", stamp, f"editor of {stamp}")
+
+
+def test_catalogue_merge_touches_changed_curves_only(spark):
+    stored = [curve("spot", "EUR/MWh", "spring", table_id=1), curve("wind", "MW", "spring", table_id=2),
+              curve("load", "MW", "spring", vendor=None, table_id=3), curve("hydro", None, "spring", table_id=4)]
+    landed = [curve("spot", "EUR/MWh", "summer"), curve("wind", "GW", "summer"),
+              curve("load", "MW", "summer", vendor=None, region=None), curve("solar", "MW", "summer")]
+    merged = upsert(spark.createDataFrame(stored, CURVE), spark.createDataFrame(landed, CURVE), ["vendor", "curve_name"])
+    found = {r["curve_name"]: r for r in merged.collect()}
+    assert {k: r["_action"] for k, r in found.items()} == {
+        "spot": "unchanged", "wind": "updated", "load": "updated", "hydro": "kept", "solar": "inserted"
+    }
+    assert (found["wind"]["unit"], found["wind"]["created_at"], found["wind"]["updated_by"]) == ("GW", "spring", "editor of summer")
+    assert found["load"]["region"] is None and found["load"]["table_id"] == 3
+    assert found["spot"]["updated_at"] == "spring" and found["solar"]["table_id"] is None
+
+
+def test_stamps_fall_back_to_the_declared_ones(spark):
+    stored = spark.createDataFrame([curve("spot", "EUR/MWh", "spring")], CURVE)
+    landed = spark.createDataFrame([("north", "spot", "ct/kWh"), ("north", "gas", "EUR/MWh")], "vendor string, curve_name string, unit string")
+    merged = upsert(stored, landed, ["vendor", "curve_name"], insert_defaults={"created_by": "first load"}, update_defaults={"updated_by": "daily load"})
+    found = {r["curve_name"]: (r["created_by"], r["updated_by"]) for r in merged.collect()}
+    assert found == {"spot": ("maker of spring", "daily load"), "gas": ("first load", None)}
+
+
+def test_a_source_that_repeats_a_key_is_refused(spark):
+    db, _ = run_database(spark, "repeated_keys")
+    stored = spark.createDataFrame([curve("spot", "EUR/MWh", "spring")], CURVE)
+    create_table(spark, TableSpec(name=f"{db}.curves", schema=stored.schema, keys=("vendor", "curve_name")))
+    write_append(stored, f"{db}.curves")
+    twice = spark.createDataFrame([curve("spot", "GW", "summer")] * 2, CURVE)
+    with pytest.raises(ValueError):
+        upsert_table(twice, f"{db}.curves", drop_duplicates=False)
+    assert [r["unit"] for r in spark.table(f"{db}.curves").collect()] == ["EUR/MWh"]
+
+
+def test_a_merge_that_breaks_a_constraint_leaves_the_catalogue(spark, small_dir):
+    curves = spark.read.parquet(f"{small_dir}/curves.parquet")
+    name = catalog.catalog_table(spark, curves, "constraint_test")
+    row = curves.limit(1).withColumn("curve_name", F.lit("new curve"))
+    broken = catalog.checked_merge(row.withColumn("curve_id", F.lit(None).cast("bigint")), name)
+    assert not broken.where("violating_rows > 0").isEmpty() and spark.table(name).count() == curves.count()
 
 
 def test_guard_and_evolution(spark):

@@ -1,14 +1,16 @@
 import datetime as dt
 import io
 import os
+import time
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.dedup import dedup_latest
 from tablewright.sources.archives import split_records, zip_csv_ingest
 from tablewright.sources.files import EXACT_CSV_OPTIONS, file_scan
-from tablewright.sources.payloads import flatten_points, invalid_payloads
+from tablewright.sources.payloads import flatten_points, invalid_payloads, with_validity
 from tablewright.sources.tables import incremental_scan, incremental_union, lookback_scan
 from tablewright.streaming.streams import run_to_end, stream_table, stream_upsert_latest
 
@@ -71,7 +73,7 @@ def test_zip_ingest(spark, tmp_path):
     assert out.columns[:2] == ["archive", "member"]
     assert _same([tuple(r)[2:] for r in out.collect()], ROWS)
     assert {(r["archive"], r["member"]) for r in out.collect()} == {("a.zip", "m1.csv")}
-    assert list(split_records('a,"x\ny"\nb,c')) == ['a,"x\ny"', "b,c"]
+    assert list(split_records(['a,"x\n', 'y"\r\n', 'b,\u2028c'])) == ['a,"x\ny"', "b,\u2028c"]
 
 
 def test_payloads(spark):
@@ -159,3 +161,31 @@ def test_stream_append_drops_repeats_within_watermark(spark, tmp_path):
     run_to_end(query)
     spark.catalog.refreshTable(target)
     assert sorted(r["k"] for r in spark.table(target).collect()) == ["a", "b", "c"]
+
+
+def test_json_that_a_variant_refuses_is_still_json(spark):
+    texts = ['{"a": 1, "a": 2, "points": []}', '{"points": [[1', "{}", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, payload string")
+    assert [r["id"] for r in with_validity(rows).where("_valid_json").collect()] == [0, 2]
+
+
+def test_a_missing_landing_directory_is_an_error(spark, tmp_path):
+    (tmp_path / "there").mkdir()
+    (tmp_path / "there" / "a.csv").write_text("v\n1\n")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        file_scan(spark, [str(tmp_path / "there"), str(tmp_path / "gone")], "csv", schema="v int").collect()
+
+
+def test_marks_hold_in_the_repeated_hour(spark, monkeypatch):
+    before = os.environ.get("TZ", "UTC")
+    monkeypatch.setenv("TZ", "Europe/Berlin")
+    time.tzset()
+    try:
+        # Four half hours around the end of summer time, 2026-10-25 01:00 UTC.
+        rows = spark.range(4).select(F.timestamp_seconds(F.lit(1792887000) + F.col("id") * 1800).alias("at"))
+        for seen in range(4):
+            assert incremental_scan(rows, "at", rows.orderBy("at").limit(seen + 1)).count() == 3 - seen
+        assert lookback_scan(rows, "at", 1 / 24).count() == 3
+    finally:
+        monkeypatch.setenv("TZ", before)
+        time.tzset()
