@@ -7,7 +7,6 @@ is fitted on the scaled values.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -17,35 +16,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 20  # n-grams are numbered by a hash
+HASH_BITS = 20
+BUCKETS = 1 << HASH_BITS  # n-grams are numbered by a hash
 SIZES = (2, 3, 4, 5)
-CACHED_WORDS = 300_000
+BLOCK = 1 << 18  # characters of a text that are hashed at a time
+BLANK = ord(" ")
 
 
-class _Grams(dict):
-    """Numbers of the n-grams of each word (with its ends marked), kept for a bounded number of words."""
+def gram_numbers(text: str | None, counted: np.ndarray | None = None) -> np.ndarray:
+    """The distinct character n-grams inside the words of a text, in ascending order.
 
-    def __init__(self, weights: np.ndarray | None = None):
-        self.weights = weights
-
-    def __missing__(self, word: str) -> np.ndarray:
-        marked = f"<{word}>".encode("utf-8", "surrogatepass")
-        cut = marked.decode("utf-8", "replace")
-        grams = {cut[i : i + n] for n in SIZES for i in range(len(cut) - n + 1)}
-        numbers = np.fromiter((zlib.crc32(g.encode()) % BUCKETS for g in grams), np.int32, len(grams))
-        if self.weights is not None:  # the rest doesn't count
-            numbers = numbers[self.weights[numbers] != 0]
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if len(word) <= 64:
-            self[word] = numbers
-        return numbers
-
-
-def gram_numbers(text: str | None, grams: _Grams) -> np.ndarray:
-    """The distinct n-grams of a text."""
+    A blank marks either end of a word.  With ``counted``, a flag per number, only the
+    flagged ones are returned.
+    """
     words = set((text or "").lower().split())
-    return np.unique(np.concatenate([grams[w] for w in words])) if words else np.zeros(0, np.int32)
+    if not words:
+        return np.zeros(0, np.int32)
+    letters = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    found = []
+    for start in range(0, len(letters), BLOCK):
+        part = letters[start : start + BLOCK + SIZES[-1] - 1]
+        hashed, inside = part, np.ones(len(part), bool)
+        for size in SIZES:  # each hash continues that of the n-gram one shorter
+            last = part[size - 1 :]
+            hashed = hashed[: len(last)] * np.uint32(0x9E3779B1) + last
+            inside = inside[: len(last)]
+            if size > 2:
+                inside = inside & (part[size - 2 : -1] != BLANK)
+            mixed = (hashed ^ (hashed >> np.uint32(15))) * np.uint32(0x85EBCA77)
+            numbers = (mixed >> np.uint32(32 - HASH_BITS)).astype(np.int32)
+            found.append(numbers[inside if counted is None else inside & counted[numbers]])
+    return np.unique(np.concatenate(found))
 
 
 @dataclass
@@ -54,12 +55,9 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: Iterable[str | None]) -> list[float]:
-        grams = _Grams(self.weights)
-        return [self._score(gram_numbers(t, grams)) for t in texts]
-
-    def _score(self, numbers: np.ndarray) -> float:
-        margin = self.bias + float(self.weights[numbers].sum())
-        return float(1 / (1 + np.exp(-np.clip(margin, -50, 50))))
+        counted = self.weights != 0
+        margins = [self.bias + float(self.weights[gram_numbers(t, counted)].sum()) for t in texts]
+        return [float(1 / (1 + np.exp(-np.clip(m, -50, 50)))) for m in margins]
 
 
 def fit(texts: list[np.ndarray], toxic: np.ndarray, seen: int = 4, strength: float = 1.0, steps: int = 300) -> ToxicityModel:
@@ -111,9 +109,8 @@ def train(labelled: DataFrame, per_class: int = 2_000) -> ToxicityModel:
     chosen = labelled.filter(drawn < F.when(F.col("toxic"), share.get(True, 0)).otherwise(share.get(False, 0)))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = _Grams()
         for batch in batches:
-            numbers = [gram_numbers(t.as_py(), grams).tobytes() for t in batch.column(0)]
+            numbers = [gram_numbers(t.as_py()).tobytes() for t in batch.column(0)]
             yield pa.record_batch([pa.array(numbers, pa.binary()), batch.column(1)], ["grams", "toxic"])
 
     rows = chosen.mapInArrow(run, "grams binary, toxic boolean").collect()
@@ -133,9 +130,9 @@ def score_documents(documents: DataFrame, model: ToxicityModel, score: str = "sc
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         full = np.zeros(BUCKETS, np.float32)
         full[used] = values
-        grams, own = _Grams(full), ToxicityModel(full, bias)
+        own = ToxicityModel(full, bias)
         for texts in batches:
-            yield pd.Series([own._score(gram_numbers(t, grams)) for t in texts], dtype=float)
+            yield pd.Series(own.score(texts), dtype=float)
 
     run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return documents.withColumn(score, F.pandas_udf(run, "double")("text"))
