@@ -73,8 +73,7 @@ def held_out(doc_id: Column) -> Column:
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Fit the toxicity classifier on the labelled documents that aren't held out."""
-    marks = labels.filter(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return toxicity.train(documents.select("doc_id", "text").join(marks, "doc_id"))
+    return toxicity.train(documents, labels.filter(~held_out(F.col("doc_id"))))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

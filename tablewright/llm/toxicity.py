@@ -96,24 +96,29 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, seen: int = 4, strength: flo
     return ToxicityModel(weights, float(bias))
 
 
-def train(labelled: DataFrame, per_class: int = 2_000) -> ToxicityModel:
-    """Fit on about ``per_class`` texts of each class, drawn evenly by a hash of the text.
+def train(documents: DataFrame, labels: DataFrame, per_class: int = 2_000) -> ToxicityModel:
+    """Fit on the texts of about ``per_class`` labelled documents of each class.
 
-    ``labelled`` has ``text`` and ``toxic`` (1 or 0); rows without either are left out.
+    ``labels`` has ``doc_id`` and ``toxic`` (1 or 0); of several labels of a document the
+    highest counts, and of several texts the first in order.  Labels are drawn evenly by a
+    hash of the id before any text is read, so only the drawn ones, whose number is bounded,
+    are sent to the tasks that read texts.  Documents without a text or label are left out.
     With texts of one class only, every score is low.
     """
-    labelled = labelled.filter("text is not null and toxic is not null").select("text", (F.col("toxic") > 0).alias("toxic"))
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    marks = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
     share = {k: int(1_000_000 * min(1.0, per_class / n)) for k, n in sizes.items()}
-    drawn = F.pmod(F.xxhash64("text", F.lit("drawn")), F.lit(1_000_000))
-    chosen = labelled.filter(drawn < F.when(F.col("toxic"), share.get(True, 0)).otherwise(share.get(False, 0)))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("drawn")), F.lit(1_000_000))
+    chosen = marks.filter(drawn < F.when(F.col("toxic"), share.get(True, 0)).otherwise(share.get(False, 0)))
+    texts = documents.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id")
+    examples = texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic")).select("text", "toxic")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers = [gram_numbers(t.as_py()).tobytes() for t in batch.column(0)]
             yield pa.record_batch([pa.array(numbers, pa.binary()), batch.column(1)], ["grams", "toxic"])
 
-    rows = chosen.mapInArrow(run, "grams binary, toxic boolean").collect()
+    rows = examples.mapInArrow(run, "grams binary, toxic boolean").collect()
     return fit([np.frombuffer(r["grams"], np.int32) for r in rows], np.array([r["toxic"] for r in rows], bool))
 
 
