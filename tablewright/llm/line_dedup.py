@@ -24,8 +24,8 @@ from tablewright.workspace import ensure_checkpoint_dir
 
 BLOCKS, SHARED = 6, 2  # fingerprints up to BLOCKS - SHARED bits apart share two of six blocks
 CELL_LINES = 512  # lines of one cluster that a task compares with as many others
-CACHED_WORDS = 300_000
-BLOCK = 1_000_000
+CACHED_WORDS = 200_000
+BLOCK = 100_000  # words held at a time
 
 
 class _WordHashes(dict):
