@@ -69,15 +69,17 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, seen: int = 4, strength: flo
     none = ToxicityModel(np.zeros(BUCKETS, np.float32), -3.0)
     if not toxic.any() or toxic.all():
         return none
-    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    gram = np.concatenate(texts)
-    p = 1 + np.bincount(gram[toxic[owner]], minlength=BUCKETS)
-    q = 1 + np.bincount(gram[~toxic[owner]], minlength=BUCKETS)
+    p, q = np.ones(BUCKETS, np.int64), np.ones(BUCKETS, np.int64)
+    for numbers, bad in zip(texts, toxic):
+        (p if bad else q)[numbers] += 1
     ratio = np.log((p / (toxic.sum() + 2)) / (q / ((~toxic).sum() + 2)))
     ratio[(p + q - 2 < seen) | (np.abs(ratio) < 0.5)] = 0
-    used = ratio[gram] != 0
-    owner, gram = owner[used], gram[used]
-    kept, gram = np.unique(gram, return_inverse=True)
+    kept = np.flatnonzero(ratio)
+    place = np.full(BUCKETS, -1)
+    place[kept] = np.arange(len(kept))
+    counted = [numbers[place[numbers] >= 0] for numbers in texts]
+    owner = np.repeat(np.arange(len(texts)), [len(numbers) for numbers in counted])
+    gram = place[np.concatenate(counted)]
     value = ratio[kept][gram]
     weigh = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum()) * len(toxic)
     # Gradient descent with momentum; the step follows from the largest row and column sums.
