@@ -184,20 +184,29 @@ def conform_to(
     return source.select(*out)
 
 
-def insert_new_keys(
+def new_key_rows(
     target: DataFrame,
     source: DataFrame,
     keys: Sequence[str] | str,
     insert_defaults: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Append the source rows whose key equals no target key; never update.
+    """The source rows whose key equals no target key, shaped like the target.
 
-    Keys compare with plain ``=``: a NULL key part never matches, so such rows always
-    insert, as do repeated rows of one new key.  Returns the table afterwards.
+    Keys compare with plain ``=``: a NULL key part never matches, so such rows are always
+    new, as are repeated rows of one new key.
     """
-    keys = as_list(keys)
-    new = source.join(target.select(*keys), on=keys, how="left_anti")
-    return target.unionByName(conform_to(new, target.schema, insert_defaults))
+    new = source.join(target.select(*as_list(keys)), on=as_list(keys), how="left_anti")
+    return conform_to(new, target.schema, insert_defaults)
+
+
+def insert_new_keys(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str] | str,
+    insert_defaults: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """The target with the source's ``new_key_rows`` appended; nothing is updated."""
+    return target.unionByName(new_key_rows(target, source, keys, insert_defaults))
 
 
 def assign_identity(df: DataFrame, id_col: str, start_after: int | None) -> DataFrame:

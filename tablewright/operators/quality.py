@@ -102,7 +102,14 @@ def _checked(df: DataFrame, rule: QualityRule) -> Column:
 
 
 def flag_rules(df: DataFrame, rules: Sequence[QualityRule]) -> DataFrame:
-    """Add one boolean pass flag per rule (``__dq_pass_<i>``), in one projection."""
+    """Add one boolean pass flag per rule (``__dq_pass_<i>``, by ``rule_id``), in one projection.
+
+    The result can be written and then given to ``check_and_split`` and
+    ``quality_metrics``, which don't evaluate the rules again.
+    """
+    if f"{_FLAG}0" in df.columns:
+        return df
+    rules = sorted(rules, key=lambda r: r.rule_id)
     return df.select("*", *[_checked(df, r).alias(f"{_FLAG}{i}") for i, r in enumerate(rules)])
 
 
@@ -120,7 +127,8 @@ def check_and_split(df: DataFrame, rules: Sequence[QualityRule]) -> DataFrame:
     rules = sorted(rules, key=lambda r: r.rule_id)
     flagged = flag_rules(df, rules)
     return flagged.select(
-        *df.columns, _names(rules, ERROR).alias(ERRORS), _names(rules, WARN).alias(WARNINGS)
+        *[c for c in df.columns if not c.startswith(_FLAG)],
+        _names(rules, ERROR).alias(ERRORS), _names(rules, WARN).alias(WARNINGS),
     )
 
 

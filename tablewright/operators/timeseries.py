@@ -200,3 +200,22 @@ def interpolate_linear(
             .alias(f"interpolated_{v}"),
         ]
     return result.select(*cols)
+
+
+def missing_hours(df: DataFrame, key: str, time_col: str) -> DataFrame:
+    """The unbroken runs of UTC hours without a row between a key's first and last hour.
+
+    One row per run: ``key``, ``from_date`` (start of its first hour), ``to_date`` (end of
+    its last hour) and ``missing_hours``.  Rows are reduced to one per key and hour before
+    the window, so a key's window holds at most the hours of its time span.
+    """
+    seconds = F.unix_seconds(time_col)
+    hours = df.where(F.col(time_col).isNotNull()).select(key, (seconds - F.pmod(seconds, F.lit(3600))).alias("hour")).distinct()
+    following = F.lead("hour").over(Window.partitionBy(key).orderBy("hour"))
+    gaps = hours.withColumn("next", following).where(F.col("next") - F.col("hour") > 3600)
+    return gaps.select(
+        key,
+        F.timestamp_seconds(F.col("hour") + 3600).alias("from_date"),
+        F.timestamp_seconds("next").alias("to_date"),
+        F.expr("(next - hour) div 3600 - 1").alias("missing_hours"),
+    )

@@ -15,7 +15,7 @@ from tablewright.functions.reshape import unpivot_columns
 from tablewright.operators.dedup import distinct_keys, dedup_latest
 from tablewright.operators.history import initial_history, scd2_merge
 from tablewright.operators.mapping import apply_reference_groups, load_rules
-from tablewright.operators.merge import assign_identity, insert_new_keys
+from tablewright.operators.merge import assign_identity, new_key_rows
 from tablewright.operators.quality import Constraint, collect_rules, constraint_violations, rules_for_table
 from tablewright.plans.points import audit_tables, quality_gate
 from tablewright.plans.common import (
@@ -148,10 +148,7 @@ def curve_catalog_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     curves = read(spark, data_dir, "curves")
     feed = read(spark, data_dir, "curve_feed")
     name = catalog_table(spark, curves, "catalog_insert_new")
-    table = spark.table(name)
-    result = insert_new_keys(table, feed, CATALOG_KEY, insert_defaults=CATALOG_DEFAULTS)
-    staged = stage(result, "insert_new")
-    write_overwrite(staged, name)
+    write_append(new_key_rows(spark.table(name), feed, CATALOG_KEY, insert_defaults=CATALOG_DEFAULTS), name)
     return spark.table(name)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.keys import surrogate_key
 from tablewright.functions.lookup import map_values
 from tablewright.operators.dedup import dedup_latest, late_arrivals
-from tablewright.operators.mapping import apply_reference_groups, load_rules
+from tablewright.operators.mapping import apply_reference_groups, load_rules, lookup_by_rules
 from tablewright.operators.profile import profile_columns
 from tablewright.operators.quality import (
     METRICS_SCHEMA,
@@ -26,6 +26,7 @@ from tablewright.operators.quality import (
     alert_summary,
     check_and_split,
     collect_rules,
+    flag_rules,
     quality_metrics,
     quarantine_rows,
     rules_for_table,
@@ -33,7 +34,7 @@ from tablewright.operators.quality import (
 )
 from tablewright.operators.relational import join_on_keys
 from tablewright.operators.sqltext import sql_transform, transform_chain
-from tablewright.operators.timeseries import interpolate_linear, series_frequency
+from tablewright.operators.timeseries import interpolate_linear, missing_hours, series_frequency
 from tablewright.plans.common import (
     POINT_COLUMNS,
     POINT_KEY,
@@ -182,19 +183,17 @@ def quality_gate(
     quarantine_table: str | None = None,
     table: str = POINTS_TABLE,
 ) -> DataFrame:
-    """Evaluate the rules once (the checked rows are staged, since windowed rules span
-    the whole input), append per-rule metrics and failing rows to their tables (a missing
+    """Evaluate the rules once (the rows are staged with their pass flags, from which
+    everything else is derived), append per-rule metrics and failing rows to their tables (a missing
     table is skipped with a warning), and return the rows that fail no error rule.
 
     With no rules the input passes unchanged and nothing is written.
     """
     if not rules:
         return df
-    checked = stage(check_and_split(df, rules), "quality_checked")
-    append_if_present(
-        quality_metrics(checked.drop("_errors", "_warnings"), rules, QUALITY_SCHEMA, table, RUN_TIME, RUN_USER),
-        metrics_table,
-    )
+    flagged = stage(flag_rules(df, rules), "quality_checked")
+    append_if_present(quality_metrics(flagged, rules, QUALITY_SCHEMA, table, RUN_TIME, RUN_USER), metrics_table)
+    checked = check_and_split(flagged, rules)
     append_if_present(quarantine_rows(checked, QUALITY_SCHEMA, table, RUN_TIME, RUN_USER), quarantine_table)
     return valid_rows(checked)
 
@@ -307,3 +306,35 @@ def curve_points_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def curve_points_lookback_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points delivered within two days (48 hours) of the latest delivery in the data."""
     return lookback_scan(points(spark, data_dir), "delivery_start", 2)
+
+
+def curve_points_unit_enrich_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the standard unit to every curve-point revision from thousands of equality rules."""
+    revisions, rules = read(spark, data_dir, "point_revisions"), read(spark, data_dir, "unit_rules")
+    return lookup_by_rules(revisions, rules, "unit", "standard_unit")
+
+
+def forecast_day_ahead_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast of every delivery as it was known at noon (UTC) on the day before.
+
+    Evaluations that use it see no information that arrived later.
+    """
+    delivery = F.unix_seconds("delivery_start")
+    midnight = delivery - F.pmod(delivery, F.lit(86_400))
+    known = (
+        points(spark, data_dir)
+        .where("issued_at IS NOT NULL AND delivery_start IS NOT NULL")
+        .select("curve_name", "tag", "delivery_start", F.timestamp_seconds(midnight - 43_200).alias("cutoff_at"),
+                "issued_at", "updated_at", "ingested_at", "source_file", "value")
+        .where("ingested_at <= cutoff_at")
+    )
+    order = ("issued_at", "updated_at", "ingested_at", "source_file", "value")
+    return dedup_latest(known, ("curve_name", "tag", "delivery_start"), order).drop("source_file")
+
+
+def hourly_actuals_gap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One load request per unbroken gap in the hours of every hourly actual curve."""
+    hourly = points(spark, data_dir).where(
+        F.col("issued_at").isNull() & (F.upper(F.trim("frequency")) == "H") & F.col("value").isNotNull() & ~F.isnan("value")
+    )
+    return missing_hours(hourly, "curve_name", "delivery_start")

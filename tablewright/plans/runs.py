@@ -198,6 +198,21 @@ def payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(forecast).select(*FORECAST_COLUMNS)
 
 
+def payload_ensemble_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number, mean, range and quantiles of the members of each ensemble forecast, per point in time.
+
+    Members are told apart by their tag; points without a tag or a usable value don't count.
+    """
+    members = payload_ingest(spark, data_dir).where("tag IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)")
+    bands = members.groupBy("curve_name", "issued_at", "value_at").agg(
+        F.count("*").alias("members"), F.avg("value").alias("mean_value"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.percentile("value", [0.1, 0.5, 0.9]).alias("q"),
+    )
+    quantiles = [F.col("q")[i].alias(name) for i, name in enumerate(("p10", "p50", "p90"))]
+    return bands.select(*[c for c in bands.columns if c != "q"], *quantiles)
+
+
 def payload_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue-to-receipt time of each payload as an ISO-8601 duration in one unit."""
     p = read(spark, data_dir, "series_payloads").select("payload_id", "issued_at", "received_at")

@@ -216,6 +216,11 @@ def _insert_over(spark: SparkSession, name: str, df: DataFrame, mode: str) -> No
     spark.catalog.refreshTable(name)
 
 
+def _point_table(spark: SparkSession, name: str, path: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(path)}")
+    spark.catalog.refreshTable(name)
+
+
 def replace_rows(df: DataFrame, name: str, staged: bool = False) -> None:
     """Replace every row of a table with the frame's rows.
 
@@ -230,8 +235,7 @@ def replace_rows(df: DataFrame, name: str, staged: bool = False) -> None:
     if not is_partitioned(spark, name):
         path = run_folder(spark, "table_version")
         _ordered_for_insert(spark, name, df).write.parquet(path)
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(path)}")
-        spark.catalog.refreshTable(name)
+        _point_table(spark, name, path)
         return
     if not staged:
         df = stage(df)
@@ -283,6 +287,10 @@ def write_partition_overwrite(df: DataFrame, name: str) -> None:
     _insert_over(spark, name, df, "dynamic")
 
 
+def _types(df: DataFrame) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+
+
 def touched_partitions(target: DataFrame, incoming: DataFrame, partition_col: str) -> DataFrame:
     """The target's rows in the partitions that ``incoming`` touches.
 
@@ -314,8 +322,12 @@ def upsert_table(
 
     Keys default to those recorded on the table; a table without keys is refused, and so is
     a source that repeats a key, before anything is written.  ``unique_keys`` says that the
-    caller has already reduced the source to one row per key, which saves the check.  The
-    merged rows are staged once; the table is then overwritten from the staged copy.
+    caller has already reduced the source to one row per key, which saves the check.
+
+    The merged rows are written once, with ``_action``.  An unpartitioned table is then
+    pointed at those files (it reads only its own columns of them), so use the returned
+    rows before the table's files are overwritten in place; a partitioned table is
+    overwritten from them.
 
     For a table partitioned by ``partition_col``, a value derived from the key by
     ``partition_expr``, only the partitions the source touches are read, merged and
@@ -337,7 +349,9 @@ def upsert_table(
     merged = upsert(target, source, keys, with_action=True, **merge_options)
     if partition_col:
         merged = merged.hint("rebalance", partition_col)
-    merged = stage(merged, job="merge")
+    path = run_folder(spark, "merge")
+    merged.write.parquet(path)
+    merged = spark.read.parquet(path)
     if write:
         table_cols = spark.table(name).columns
         evolved = [c for c in merged.columns if c not in table_cols and c != ACTION]
@@ -345,6 +359,8 @@ def upsert_table(
             _add_columns(spark, name, merged.drop(ACTION))
         if partition_col:
             write_partition_overwrite(merged.drop(ACTION).hint("rebalance", partition_col), name)
+        elif not is_partitioned(spark, name) and set(_types(spark.table(name))) <= set(_types(merged)):
+            _point_table(spark, name, path)
         else:
             replace_rows(merged.drop(ACTION), name, staged=True)
     return merged

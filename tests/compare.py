@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Row
 TABLES = (
     "curve_points", "curves", "curve_feed", "series_payloads", "model_runs", "load_requests",
     "mapping_rules", "quality_rules", "dictionary_entries", "column_metadata", "orders",
+    "point_revisions", "unit_rules",
 )
 
 
