@@ -85,6 +85,11 @@ class ByteBpe:
         self.first = _Pieces(self._pretokens)
         self.spaced = _Pieces(self._pretokens, " ")
 
+    def forget(self) -> None:
+        """Drop the pieces seen so far, so that a process kept for other work doesn't hold them."""
+        for pieces in (self.tokens, self.first, self.spaced):
+            pieces.clear()
+
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply the merges to the ids of single bytes: lowest rank first, from left to right."""
         rank, made = self.rank.get, self.made
@@ -279,10 +284,14 @@ def encode_documents(documents: DataFrame, definition: bytes) -> DataFrame:
     ids.  Rows that repeat are encoded each; other columns are left out.
     """
 
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = load(definition)
         cut = lambda t: (t[i : i + PIECE] for i in range(0, len(t), PIECE))
-        return pd.Series([b"".join(bpe.encode(cut(t or ""))) for t in texts], dtype=object)
+        try:
+            for texts in batches:
+                yield pd.Series([b"".join(bpe.encode(cut(t or ""))) for t in texts], dtype=object)
+        finally:
+            bpe.forget()
 
     return documents.select("doc_id", "text", F.pandas_udf(encode, "binary")("text").alias("token_ids"))
 
