@@ -1,9 +1,10 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Lines are normalised and given a SimHash of their distinct words (with repeats, the common
-words of a language would make all long lines look alike).  Fingerprints a few bits apart
-are found through the pairs of bit blocks they share, lines so connected are compared by
-edit similarity, and of every group of lines connected that way one occurrence is kept.
+Lines are normalised and cut into overlapping runs of words, or of characters when a line has
+few words.  Each of several hash functions picks one run of a line, the one with the smallest
+hash.  Lines that have most of their runs in common pick an equal one with at least one of the
+functions, wherever they differ.  All lines that picked the same run are compared by edit
+similarity, and of every group of lines connected that way one occurrence is kept.
 """
 
 from __future__ import annotations
@@ -18,14 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
-from tablewright.llm.fingerprints import simhashes
-from tablewright.llm.neighbours import block_keys, by_key, link_fingerprints, small, spanning_links, whole_keys
+from tablewright.llm.neighbours import by_key, small, whole_keys
 from tablewright.workspace import ensure_checkpoint_dir
 
-BLOCKS, SHARED = 6, 2  # fingerprints up to BLOCKS - SHARED bits apart share two of six blocks
-CELL_LINES = 512  # lines of one cluster that a task compares with as many others
+PICKS = np.array([xxhash.xxh64_intdigest(f"pick {i}") | 1 for i in range(12)], np.uint64)  # one factor per hash function
+RUN_WORDS, RUN_LETTERS = 4, 8  # words and characters in a run
+# Lines of FEW_WORDS to MANY_WORDS words have runs of both kinds, so that they meet their like on either side.
+FEW_WORDS, MANY_WORDS = 8, 12
+LONG_WORDS = 12  # characters a word from which a line counts as written without spaces
+CELL_LINES = 2048  # lines with a run in common that a task compares with as many others
 CACHED_WORDS = 200_000
-BLOCK = 100_000  # words held at a time
+BLOCK = 100_000  # words and characters held at a time
 
 
 class _WordHashes(dict):
@@ -77,7 +81,10 @@ def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
         places[letter] = places.get(letter, 0) | 1 << i
     every, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
     up, down, distance = every, 0, len(a)
-    for letter in b:
+    most = (1 - least) * longest + len(b) + 1e-6  # each letter still to come lowers the distance by one at most
+    for read, letter in enumerate(b):
+        if distance + read > most:
+            return 0.0
         match = places.get(letter, 0)
         level = (((match & up) + up) ^ up) | match | down
         right, left = down | (every & ~(level | up)), up & level
@@ -87,59 +94,127 @@ def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
     return 1 - distance / longest
 
 
+def picked_runs(tokens: np.ndarray, counts: list[int], length: int) -> np.ndarray:
+    """For each list of tokens and each hash function the smallest hash of a run of ``length`` tokens.
+
+    ``tokens`` (unsigned 64-bit) holds the lists one after another, ``counts`` their lengths,
+    which are ``length`` or more.
+    """
+    if not counts:
+        return np.empty((0, len(PICKS)), np.uint64)
+    runs = np.zeros(len(tokens) - length + 1, np.uint64)
+    for i in range(length):
+        runs = (runs ^ tokens[i : i + len(runs)]) * np.uint64(0x9E3779B97F4A7C15)
+        runs ^= runs >> np.uint64(32)
+    ends = np.cumsum(counts)
+    bounds = np.stack([ends - counts, ends - length + 1], axis=1).ravel()
+    runs = np.append(runs, np.uint64(0))  # the last bound is one past the last run
+    return np.stack([np.minimum.reduceat(runs * factor, bounds)[::2] for factor in PICKS], axis=1)
+
+
+def line_keys(lines: list[list[str]], known: _WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which near-identical lines have one in common: the number of the line and the key."""
+    texts = [" ".join(words) for words in lines]
+    worded = [i for i, words in enumerate(lines) if len(words) >= FEW_WORDS]
+    lettered = [
+        i for i, words in enumerate(lines)
+        if len(texts[i]) >= RUN_LETTERS and (len(words) < MANY_WORDS or len(texts[i]) > LONG_WORDS * len(words))
+    ]
+    words = np.array([known[word] for i in worded for word in lines[i]], np.uint64)
+    letters = np.frombuffer("".join(texts[i] for i in lettered).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    keys = np.concatenate([
+        picked_runs(words, [len(lines[i]) for i in worded], RUN_WORDS),
+        picked_runs(letters, [len(texts[i]) for i in lettered], RUN_LETTERS),
+    ])
+    return np.repeat(np.array(worded + lettered, np.int64), len(PICKS)), keys.ravel()
+
+
 def _line_batches(min_words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()
         for batch in batches:
-            row, number, line, size, words = [], [], [], [], []
+            row, number, line, first, words, held = [], [], [], [], [], 0
+            keyed: set[int] = set()  # lines of this batch that have their keys
 
             def done() -> pa.RecordBatch:
-                hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+                of, keys = line_keys(words, known)
+                of = np.array(first, np.int64)[of]
+                keys = keys[np.argsort(of, kind="stable")].view(np.int64)
+                ends = np.cumsum(np.bincount(of, minlength=len(line)))
                 rows = pa.array(row, pa.int64())
                 columns = [
                     batch.column(0).take(rows), batch.column(1).take(rows), pa.array(number, pa.int32()),
                     pa.array(np.array(line, np.uint64).view(np.int64)),
-                    pa.array(simhashes(hashes, size).view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(keys)),
                 ]
-                return pa.record_batch(columns, ["doc", "doc_id", "line_no", "line", "fingerprint"])
+                return pa.record_batch(columns, ["doc", "doc_id", "line_no", "line", "keys"])
 
             for i, text in enumerate(batch.column(2)):
                 for n, raw in enumerate((text.as_py() or "").split("\n")):
                     found = line_words(raw)
                     if len(found) >= min_words:
+                        value = xxhash.xxh64_intdigest(" ".join(found))
+                        if value not in keyed:
+                            keyed.add(value)
+                            first.append(len(line))
+                            words.append(found)
+                            held += len(found)
                         row.append(i)
                         number.append(n)
-                        line.append(xxhash.xxh64_intdigest(" ".join(found)))
-                        distinct = set(found)
-                        size.append(len(distinct))
-                        words += distinct
-                if len(words) > BLOCK:
+                        line.append(value)
+                if held + len(line) > BLOCK:
                     yield done()
-                    row, number, line, size, words = [], [], [], [], []
+                    row, number, line, first, words, held = [], [], [], [], [], 0
             yield done()
 
     return run
 
 
-def _verify_batches(distance: int, similarity: float):
+def _group_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of every key that several have, under a number that is equal for equal sets of lines."""
+    for table in whole_keys(batches):
+        keys, lines = table.column(0).to_numpy(), table.column(1).to_numpy().view(np.uint64)
+        order = np.lexsort((lines, keys))
+        keys, lines = keys[order], lines[order]
+        new = np.r_[True, (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1])]
+        keys, lines = keys[new], lines[new]
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        sizes = np.diff(np.r_[starts, len(keys)])
+        groups, several = np.repeat(np.add.reduceat(lines, starts), sizes), np.repeat(sizes > 1, sizes)
+        yield pa.record_batch([pa.array(groups[several].view(np.int64)), pa.array(lines[several].view(np.int64))], ["key", "line"])
+
+
+def _similar_lines(texts: list[str], similarity: float) -> Iterator[tuple[int, int]]:
+    """Links that connect the texts exactly as all pairs of similar ones would."""
+    waiting, queue = list(range(len(texts))), []
+    while waiting:
+        row = queue.pop() if queue else waiting.pop()
+        apart = []
+        for other in waiting:
+            if edit_similarity(texts[row], texts[other], similarity) >= similarity:
+                yield row, other
+                queue.append(other)
+            else:
+                apart.append(other)
+        waiting = apart
+
+
+def _verify_batches(similarity: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches):
-            keys = table.column(0).to_numpy()
-            lines = table.column(1).to_numpy()
-            prints = table.column(2).to_numpy().view(np.uint64)
-            texts = [" ".join(line_words(t)) for t in table.column(3).to_pylist()]
+            keys, lines = table.column(0).to_numpy(), table.column(1).to_numpy()
+            texts = [" ".join(line_words(t)) for t in table.column(2).to_pylist()]
             starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]).tolist()
             found = []
             for start, stop in zip(starts, [*starts[1:], len(keys)]):
-                alike = lambda i, j: edit_similarity(texts[start + i], texts[start + j], similarity) >= similarity
-                found += [(start + i, start + j) for i, j in spanning_links(prints[start:stop], distance, alike)]
+                found += [(start + i, start + j) for i, j in _similar_lines(texts[start:stop], similarity)]
             pairs = lines[np.array(found, np.int64).reshape(-1, 2)]
             yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return run
 
 
-def repeated_lines(documents: DataFrame, min_words: int = 5, distance: int = 4, similarity: float = 0.8) -> DataFrame:
+def repeated_lines(documents: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The occurrences of lines to remove: ``doc`` (hash of id and text) and ``line_no`` from 0.
 
     See ``dedup_lines`` for what counts as a repeat.
@@ -149,28 +224,18 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, distance: int = 4,
         F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("bigint").alias("doc_id"),
         F.col("text").cast("string").alias("text"),
     )
-    schema = "doc bigint, doc_id bigint, line_no int, line bigint, fingerprint bigint"
+    schema = "doc bigint, doc_id bigint, line_no int, line bigint, keys array<bigint>"
     seen = texts.mapInArrow(_line_batches(min_words), schema).checkpoint()
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "doc", "line_no")
-    lines = seen.groupBy("line").agg(
-        F.min(place).alias("first"), F.max(place).alias("last"), F.min("fingerprint").alias("fingerprint")
-    ).checkpoint()
-
-    keys = block_keys(F.col("fingerprint"), BLOCKS, BLOCKS - distance)
-    prints = connected_components(link_fingerprints(lines, keys, distance))
-    # Lines whose fingerprints are equal or connected form a cluster, in which texts are compared.
-    clusters = lines.join(prints.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        F.coalesce("root", "fingerprint").alias("key"), "line", "fingerprint", "first.doc", "first.line_no"
-    )
-    shared = clusters.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    members = clusters.join(shared, "key", "left_semi").checkpoint()
+    lines = seen.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last")).checkpoint()
+
+    index = by_key(seen.select(F.explode("keys").alias("key"), "line"), "line", CELL_LINES)
+    groups = index.mapInArrow(_group_batches, "key bigint, line bigint").distinct().checkpoint()
+    members = lines.join(groups.select("line").distinct(), "line").select("line", "first.doc", "first.line_no").checkpoint()
     raw = texts.select("doc", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "text"))
-    members = (
-        raw.join(small(members), ["doc", "line_no"]).select("key", "line", "fingerprint", "text")
-        .dropDuplicates(["line"])
-    )
-    alike = by_key(members, "line", CELL_LINES).select("key", "line", "fingerprint", "text")
-    groups = connected_components(alike.mapInArrow(_verify_batches(distance, similarity), "a bigint, b bigint"))
+    members = raw.join(small(members), ["doc", "line_no"]).select("line", "text").dropDuplicates(["line"])
+    alike = groups.join(members, "line").select("key", "line", "text").repartition("key").sortWithinPartitions("key")
+    groups = connected_components(alike.mapInArrow(_verify_batches(similarity), "a bigint, b bigint"))
 
     named = lines.join(groups.withColumnRenamed("node", "line"), "line", "left").select(
         "line", "first", "last", F.coalesce("root", "line").alias("root")
@@ -191,20 +256,20 @@ def _without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
 
 
 def dedup_lines(
-    documents: DataFrame, min_words: int = 5, distance: int = 4, similarity: float = 0.8, count: str | None = None
+    documents: DataFrame, min_words: int = 5, similarity: float = 0.8, count: str | None = None
 ) -> DataFrame:
     """Remove repeated lines from ``text`` and return the documents with their columns as they were.
 
-    Lines count as the same when they differ only in case and white space, or when their
-    SimHash fingerprints are at most ``distance`` bits apart and their edit similarity is
-    ``similarity`` or more, also through other lines.  The first occurrence stays: the one
+    Lines count as the same when they differ only in case and white space, or when their edit
+    similarity is ``similarity`` or more, also through other lines.  Of lines barely that
+    similar a few are missed, when they pick no run in common.  The first occurrence stays: the one
     in the document with the smallest ``doc_id``, and there the one nearest the top.  Lines
     of fewer than ``min_words`` words are left alone.  A document that loses all its lines
     stays, with an empty text.  NULL and empty texts stay as they are, rows without a
     ``doc_id`` come last in the order, and rows that are equal in ``doc_id`` and text count
     as one document.  ``count`` names an extra column for the number of lines removed.
     """
-    gone = repeated_lines(documents, min_words, distance, similarity)
+    gone = repeated_lines(documents, min_words, similarity)
     gone = gone.distinct().groupBy("doc").agg(F.collect_list("line_no").alias("_gone")).withColumnRenamed("doc", "_doc")
     cut = F.pandas_udf(_without_lines, "string")
     joined = documents.join(gone, F.xxhash64(documents["doc_id"], documents["text"]) == gone["_doc"], "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -107,11 +107,11 @@ def close_pairs(keys: np.ndarray, prints: np.ndarray, distance: int, equal_bytes
         step += 1
 
 
-def spanning_links(prints: np.ndarray, distance: int, alike: Callable[[int, int], bool] | None = None) -> Iterator[tuple[int, int]]:
+def spanning_links(prints: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
     """Links that connect the rows of one key exactly as all their close pairs would.
 
     Walks the graph of close pairs without listing it: each row taken from the queue is
-    compared with the rows not reached yet.  ``alike`` may refuse a pair of rows.
+    compared with the rows not reached yet.
     """
     waiting = np.arange(len(prints))
     queue: list[int] = []
@@ -121,8 +121,6 @@ def spanning_links(prints: np.ndarray, distance: int, alike: Callable[[int, int]
             waiting = waiting[1:]
         row = queue.pop()
         near = np.bitwise_count(prints[waiting] ^ prints[row]) <= distance
-        if alike is not None:
-            near[near] = [alike(row, int(other)) for other in waiting[near]]
         for other in waiting[near].tolist():
             yield row, other
             queue.append(other)
