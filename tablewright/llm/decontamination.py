@@ -47,13 +47,15 @@ def find_passages(
     ``benchmark`` has ``item_id`` and ``text``.  Returns ``doc_id``, ``item_id``, the
     passage's first word (``word_start``, from 0) and its ``similarity`` to the item: shared
     over all shingles, each weighted by how often it occurs.  Per document and item the most
-    similar passage is given, the first one on a tie.  Case and punctuation don't matter.
+    similar passage is given, the first one on a tie.  Rows of ``benchmark`` with the same
+    ``item_id`` and different texts are all looked for.  Case and punctuation don't matter.
     NULL and empty texts match nothing; rows without an id are left out, and rows that
     repeat are reported once.  Other columns are ignored.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     items = (
-        benchmark.select("item_id", _words("text").alias("words")).filter("item_id is not null and size(words) > 0")
+        benchmark.select("item_id", _words("text").alias("words")).filter("item_id is not null and size(words) > 0").distinct()
+        .withColumn("item", F.xxhash64("item_id", "words"))  # an item may have several texts
         .withColumn("shingles", _shingles(F.col("words"), shingle)).withColumn("length", F.size("words"))
         .withColumn("fingerprint", _simhash(F.col("words"))).checkpoint()
     )
@@ -75,22 +77,22 @@ def find_passages(
 
     keys = F.explode(block_keys(F.col("fingerprint"), distance + 1, 1)).alias("key")
     left = cut.select("doc_id", "start", "length", "fingerprint", keys)
-    right = items.select("item_id", "length", F.col("fingerprint").alias("other"), keys)
+    right = items.select("item", "item_id", "length", F.col("fingerprint").alias("other"), keys)
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= distance
-    candidates = left.join(small(right), ["length", "key"]).filter(near).select("doc_id", "start", "length", "item_id").distinct()
+    candidates = left.join(small(right), ["length", "key"]).filter(near).select("doc_id", "start", "length", "item", "item_id").distinct()
 
     counted = lambda rows, *ids: rows.select(*ids, F.explode("shingles").alias("shingle")).groupBy(*ids, "shingle").count()
     place = ["doc_id", "start", "length"]
     ours = candidates.join(cut.select(*place, "shingles"), place)
     total = F.size("shingles").alias("own")
-    sizes = ours.select(*place, "item_id", total)
-    theirs = counted(items, "item_id").withColumnRenamed("count", "theirs")
-    shared = counted(ours, *place, "item_id").join(theirs, ["item_id", "shingle"]).groupBy(*place, "item_id").agg(
+    sizes = ours.select(*place, "item", "item_id", total)
+    theirs = counted(items, "item").withColumnRenamed("count", "theirs")
+    shared = counted(ours, *place, "item").join(theirs, ["item", "shingle"]).groupBy(*place, "item").agg(
         F.sum(F.least("count", "theirs")).alias("shared")
     )
-    full = items.groupBy("item_id").agg(F.sum(F.size("shingles")).alias("full"))
+    full = items.select("item", F.size("shingles").alias("full"))
     alike = F.col("shared") / (F.col("own") + F.col("full") - F.col("shared"))
-    found = shared.join(sizes.distinct(), [*place, "item_id"]).join(full, "item_id").withColumn("similarity", alike)
+    found = shared.join(sizes.distinct(), [*place, "item"]).join(full, "item").withColumn("similarity", alike)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best")
     return found.filter(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", (-F.col("best.back")).alias("word_start"), "best.similarity"
