@@ -28,6 +28,7 @@ RUN_WORDS, RUN_LETTERS = 4, 8  # words and characters in a run
 FEW_WORDS, MANY_WORDS = 8, 12
 LONG_WORDS = 12  # characters a word from which a line counts as written without spaces
 CELL_LINES = 2048  # lines with a run in common that a task compares with as many others
+WALKED_LINES = 1024  # larger groups don't leave pairs to other groups: walking them takes fewer steps
 CACHED_WORDS = 200_000
 BLOCK = 100_000  # words and characters held at a time
 
@@ -129,7 +130,7 @@ def line_keys(lines: list[list[str]], known: _WordHashes) -> tuple[np.ndarray, n
     return np.repeat(np.array(worded + lettered, np.int64), len(PICKS)), keys.ravel()
 
 
-def _line_batches(min_words: int):
+def _line_batches(min_words: int, min_letters: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()
         for batch in batches:
@@ -152,13 +153,14 @@ def _line_batches(min_words: int):
             for i, text in enumerate(batch.column(2)):
                 for n, raw in enumerate((text.as_py() or "").split("\n")):
                     found = line_words(raw)
-                    if len(found) >= min_words:
-                        value = xxhash.xxh64_intdigest(" ".join(found))
-                        if value not in keyed:
+                    if found:
+                        normal = " ".join(found)
+                        value = xxhash.xxh64_intdigest(normal)
+                        if value not in keyed and (len(found) >= min_words or len(normal) >= min_letters):
                             keyed.add(value)
                             first.append(len(line))
                             words.append(found)
-                            held += len(found)
+                            held += len(found) if len(found) >= MANY_WORDS else len(normal)
                         row.append(i)
                         number.append(n)
                         line.append(value)
@@ -184,14 +186,18 @@ def _group_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([pa.array(groups[several].view(np.int64)), pa.array(lines[several].view(np.int64))], ["key", "line"])
 
 
-def _similar_lines(texts: list[str], similarity: float) -> Iterator[tuple[int, int]]:
-    """Links that connect the texts exactly as all pairs of similar ones would."""
-    waiting, queue = list(range(len(texts))), []
+def _similar_lines(texts: list[str], similarity: float, key: int, shared: list[frozenset[int]]) -> Iterator[tuple[int, int]]:
+    """Links that, with those of other groups, connect the texts exactly as all pairs of similar ones would.
+
+    ``shared`` has the groups that each text is in.  Two texts that meet in several groups
+    are compared in the first of them.
+    """
+    waiting, queue, every = list(range(len(texts))), [], len(texts) > WALKED_LINES
     while waiting:
         row = queue.pop() if queue else waiting.pop()
         apart = []
         for other in waiting:
-            if edit_similarity(texts[row], texts[other], similarity) >= similarity:
+            if (every or min(shared[row] & shared[other]) == key) and edit_similarity(texts[row], texts[other], similarity) >= similarity:
                 yield row, other
                 queue.append(other)
             else:
@@ -204,17 +210,19 @@ def _verify_batches(similarity: float):
         for table in whole_keys(batches):
             keys, lines = table.column(0).to_numpy(), table.column(1).to_numpy()
             texts = [" ".join(line_words(t)) for t in table.column(2).to_pylist()]
+            shared = [frozenset(g) for g in table.column(3).to_pylist()]
             starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]).tolist()
             found = []
             for start, stop in zip(starts, [*starts[1:], len(keys)]):
-                found += [(start + i, start + j) for i, j in _similar_lines(texts[start:stop], similarity)]
+                links = _similar_lines(texts[start:stop], similarity, int(keys[start]), shared[start:stop])
+                found += [(start + i, start + j) for i, j in links]
             pairs = lines[np.array(found, np.int64).reshape(-1, 2)]
             yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return run
 
 
-def repeated_lines(documents: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
+def repeated_lines(documents: DataFrame, min_words: int = 5, min_letters: int = 20, similarity: float = 0.8) -> DataFrame:
     """The occurrences of lines to remove: ``doc`` (hash of id and text) and ``line_no`` from 0.
 
     See ``dedup_lines`` for what counts as a repeat.
@@ -225,16 +233,17 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, similarity: float =
         F.col("text").cast("string").alias("text"),
     )
     schema = "doc bigint, doc_id bigint, line_no int, line bigint, keys array<bigint>"
-    seen = texts.mapInArrow(_line_batches(min_words), schema).checkpoint()
+    seen = texts.mapInArrow(_line_batches(min_words, min_letters), schema).checkpoint()
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "doc", "line_no")
     lines = seen.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last")).checkpoint()
 
     index = by_key(seen.select(F.explode("keys").alias("key"), "line"), "line", CELL_LINES)
-    groups = index.mapInArrow(_group_batches, "key bigint, line bigint").distinct().checkpoint()
-    members = lines.join(groups.select("line").distinct(), "line").select("line", "first.doc", "first.line_no").checkpoint()
+    groups = index.mapInArrow(_group_batches, "key bigint, line bigint")
+    groups = groups.groupBy("line").agg(F.collect_set("key").alias("groups"))
+    members = lines.join(groups, "line").select("line", "groups", "first.doc", "first.line_no").checkpoint()
     raw = texts.select("doc", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "text"))
-    members = raw.join(small(members), ["doc", "line_no"]).select("line", "text").dropDuplicates(["line"])
-    alike = groups.join(members, "line").select("key", "line", "text").repartition("key").sortWithinPartitions("key")
+    members = raw.join(small(members), ["doc", "line_no"]).select("line", "text", "groups").dropDuplicates(["line"])
+    alike = members.select(F.explode("groups").alias("key"), "line", "text", "groups").repartition("key").sortWithinPartitions("key")
     groups = connected_components(alike.mapInArrow(_verify_batches(similarity), "a bigint, b bigint"))
 
     named = lines.join(groups.withColumnRenamed("node", "line"), "line", "left").select(
@@ -256,7 +265,7 @@ def _without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
 
 
 def dedup_lines(
-    documents: DataFrame, min_words: int = 5, similarity: float = 0.8, count: str | None = None
+    documents: DataFrame, min_words: int = 5, min_letters: int = 20, similarity: float = 0.8, count: str | None = None
 ) -> DataFrame:
     """Remove repeated lines from ``text`` and return the documents with their columns as they were.
 
@@ -264,12 +273,13 @@ def dedup_lines(
     similarity is ``similarity`` or more, also through other lines.  Of lines barely that
     similar a few are missed, when they pick no run in common.  The first occurrence stays: the one
     in the document with the smallest ``doc_id``, and there the one nearest the top.  Lines
-    of fewer than ``min_words`` words are left alone.  A document that loses all its lines
-    stays, with an empty text.  NULL and empty texts stay as they are, rows without a
+    of fewer than ``min_words`` words and fewer than ``min_letters`` characters must be equal
+    to count as the same, since a small change gives them another meaning.  Blank lines are
+    left alone.  A document that loses all its lines stays, with an empty text.  NULL and empty texts stay as they are, rows without a
     ``doc_id`` come last in the order, and rows that are equal in ``doc_id`` and text count
     as one document.  ``count`` names an extra column for the number of lines removed.
     """
-    gone = repeated_lines(documents, min_words, similarity)
+    gone = repeated_lines(documents, min_words, min_letters, similarity)
     gone = gone.distinct().groupBy("doc").agg(F.collect_list("line_no").alias("_gone")).withColumnRenamed("doc", "_doc")
     cut = F.pandas_udf(_without_lines, "string")
     joined = documents.join(gone, F.xxhash64(documents["doc_id"], documents["text"]) == gone["_doc"], "left")
