@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import bpe, decontamination, line_dedup, near_dedup, quality_forest, secret_scan, sharding, toxicity
+from tablewright.llm import (
+    bpe, centroids, decontamination, exact_dedup, line_dedup, near_dedup, quality_forest, resampling, secret_scan, sharding, toxicity,
+)
 from tablewright.plans.common import read
 from tablewright.workspace import ensure_checkpoint_dir
 
@@ -100,3 +102,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per document and benchmark item that the document repeats."""
     return decontamination.find_passages(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster and squared distance of every embedding, with a checksum of its final centroid."""
+    clustered = centroids.cluster_vectors(read(spark, data_dir, "embeddings"), clusters=40, rounds=5)
+    return clustered.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"),
+    )
+
+
+def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every document for text like the benchmark's, and the rank of the quarter that is drawn."""
+    drawn = resampling.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the one that stays of those with an equal text."""
+    return exact_dedup.equal_texts(read(spark, data_dir, "documents"))
