@@ -367,6 +367,33 @@ def generate_constraints(
     )
 
 
+def check_templates(
+    df: DataFrame, templates: DataFrame, name_col: str = "Name", rule_col: str = "Rule", column_col: str = "Column",
+    constraint_col: str = "Constraint",
+) -> DataFrame:
+    """Expand rule templates into checks and count the rows that pass and fail each.
+
+    Templates that expand to nothing give no row.  A row passes when the check is true, and
+    fails when it is false or NULL; a value that can't be read as a check needs it counts as
+    NULL.  All checks share one pass over the rows.
+    """
+    spark = df.sparkSession
+    expanded = generate_constraints(templates, rule_col, column_col, constraint_col).where(F.trim(F.col(constraint_col)) != "")
+    checks = [(r[name_col], r[constraint_col]) for r in expanded.collect()]
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")  # how conversions fail is settled when the plan is built
+    try:
+        passing = [F.count_if(F.coalesce(F.expr(sql).cast("boolean"), F.lit(False))) for _, sql in checks]
+        counted = df.agg(F.count("*").alias("total"), F.array(*passing).cast("array<bigint>").alias("passing"))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+    names = F.array(*(F.lit(name) for name, _ in checks)).cast("array<string>")
+    return counted.select("total", F.inline(F.arrays_zip(names.alias("name"), F.col("passing").alias("passing_records")))).select(
+        "name", "passing_records", (F.col("total") - F.col("passing_records")).alias("failing_records"),
+        F.col("total").alias("total_number_of_records"),
+    )
+
+
 @dataclass(frozen=True)
 class Alert:
     number: int

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.keys import surrogate_key
 from tablewright.functions.lookup import map_values
+from tablewright.functions.zones import hours_in_day, local_time
 from tablewright.operators.dedup import dedup_latest, late_arrivals
 from tablewright.operators.mapping import apply_reference_groups, load_rules, lookup_by_rules
 from tablewright.operators.profile import profile_columns
@@ -47,10 +48,12 @@ from tablewright.plans.common import (
     prepare_session,
     read,
 )
+from tablewright.sinks.revisions import RevisionHistory, create_history, load_revisions
 from tablewright.sinks.tables import (
     TableSpec,
     create_table,
     json_export,
+    licensed_view,
     spec_from_frame,
     stage,
     table_copy,
@@ -338,3 +341,55 @@ def hourly_actuals_gap_requests(spark: SparkSession, data_dir: str) -> DataFrame
         F.col("issued_at").isNull() & (F.upper(F.trim("frequency")) == "H") & F.col("value").isNotNull() & ~F.isnan("value")
     )
     return missing_hours(hourly, "curve_name", "delivery_start")
+
+
+MARKET_ZONE = "Europe/Zurich"
+
+
+def hourly_actuals_daily_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily means of hourly actual curves by local delivery day, published as a licensed view.
+
+    A day lasts 23 or 25 hours when the clocks change, and the view says how many of its
+    hours were delivered.  It inherits the comment and tags of the table it shows.
+    """
+    hourly = latest_points(points(spark, data_dir)).where(
+        F.col("issued_at").isNull() & F.col("delivery_start").isNotNull() & (F.upper(F.trim("frequency")) == "H")
+    )
+    usable = F.when(~F.isnan("value"), F.col("value"))
+    hour = F.when(usable.isNotNull(), F.floor(F.unix_seconds("delivery_start") / 3600))
+    daily = hourly.groupBy("curve_name", "tag", F.to_date(local_time(F.col("delivery_start"), MARKET_ZONE)).alias("local_day")).agg(
+        F.countDistinct(hour).alias("hours_delivered"), F.avg(usable).alias("mean_value")
+    )
+    daily = daily.select(
+        "curve_name", "tag", "local_day", hours_in_day(F.col("local_day"), MARKET_ZONE).alias("hours_expected"),
+        "hours_delivered", "mean_value",
+    )
+    db, _ = run_database(spark, "daily_actuals")
+    spec, daily = spec_from_frame(
+        daily, f"{db}.daily_actuals", keys=("curve_name", "tag", "local_day"),
+        comment="Daily means of hourly actual values by local delivery day", tags={"domain": "market data", "zone": MARKET_ZONE},
+    )
+    create_table(spark, spec)
+    write_append(daily, spec.name)
+    return licensed_view(spark, spec.name, f"{db}.daily_actuals_published", "internal-use-only")
+
+
+REVISION_PARTS_DAYS = 60
+
+
+def curve_points_hot_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of every curve point's value, from its published revisions.
+
+    The backlog is loaded first, then what arrived in the last 60 days, late revisions of
+    older points among it.
+    """
+    revisions = read(spark, data_dir, "point_revisions")
+    db, _ = run_database(spark, "point_history")
+    history = RevisionHistory(f"{db}.point_revisions", f"{db}.point_versions", keys=POINT_KEY, tracked=("value",))
+    create_history(spark, history, revisions.schema)
+    newest = revisions.agg(F.max("ingested_at")).first()[0]
+    if newest is not None:
+        recent = F.col("ingested_at") > F.lit(newest - dt.timedelta(days=REVISION_PARTS_DAYS))
+        load_revisions(revisions.where(~recent), history)
+        load_revisions(revisions.where(recent), history)
+    return spark.table(history.versions).select(*history.version_columns)

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.functions.arrays import explode_array, unwrap_content, zip_arrays
 from tablewright.functions.audit import time_literal, user_literal
 from tablewright.functions.casts import cast_date_columns, cast_to_schema
+from tablewright.functions.conversion import FAILED_COLUMNS, TextColumn, convert_text
 from tablewright.functions.durations import add_iso_duration, iso_duration_between
-from tablewright.functions.names import clean_staging_names, names_pascal_case
+from tablewright.functions.names import clean_staging_names, names_lower_case, names_pascal_case
+from tablewright.functions.reshape import unpivot_columns
 from tablewright.operators.dedup import dedup_latest
+from tablewright.operators.relational import union_by_name
 from tablewright.operators.timeseries import catchup_ranges, split_time_ranges
 from tablewright.plans.common import RUN_TIME, RUN_USER, UTC, prepare_session, read
 from tablewright.sinks.tables import TableSpec, create_table, upsert_table, write_append
@@ -91,6 +95,34 @@ def model_runs_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name).drop("delivery_month")
 
 
+LANDED_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+LANDED_RUN_COLUMNS = (
+    TextColumn("delivery_start_utc", "timestamp", time_format=LANDED_TIME),
+    TextColumn("file_creation_utc", "timestamp", time_format=LANDED_TIME),
+    TextColumn("updated_at", "timestamp", time_format=LANDED_TIME),
+    TextColumn("value_mw", "double", unit=" MW"),
+)
+
+
+def landed_runs_tables(spark: SparkSession, table: str, quarantine: str) -> None:
+    """Create the table of landed model runs, clustered by series and delivery, and its quarantine."""
+    stamps = "created_at timestamp, created_by string"
+    typed = ", ".join(f"{c.name} {c.data_type}" for c in LANDED_RUN_COLUMNS)
+    text = ", ".join(f"{c.name} string" for c in LANDED_RUN_COLUMNS)
+    schema = lambda columns: T.StructType.fromDDL(f"run_id string, series_key string, {columns}, {stamps}")
+    create_table(spark, TableSpec(table, schema(typed), cluster_cols=("series_key", "delivery_start_utc")))
+    create_table(spark, TableSpec(quarantine, schema(f"{text}, {FAILED_COLUMNS} array<string>")))
+
+
+def load_landed_runs(landed: DataFrame, table: str, quarantine: str) -> None:
+    """Load model runs that land as text: lower-case the names, convert times and values,
+    stamp and append each distinct row.  Rows with text that doesn't convert go to the
+    quarantine as they came, with the columns at fault.  Names that become equal are refused."""
+    converted, failed = convert_text(names_lower_case(landed), LANDED_RUN_COLUMNS)
+    write_append(with_creation_stamp(failed), quarantine)
+    write_append(with_creation_stamp(converted.dropDuplicates()), table)
+
+
 QUANTILES = ("p10", "p50", "p90")
 
 
@@ -106,6 +138,27 @@ def model_runs_quantile_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unify_forecasts(documents: DataFrame, quantiles: DataFrame) -> DataFrame:
+    """One long table of forecasts that land as parallel arrays and as a column per quantile.
+
+    ``documents`` have ``payload_id``, ``series``, ``member``, ``issued_at`` and, each in a
+    ``content`` field, the arrays ``times`` and ``values``.  Each time gives a row; where
+    values are fewer than times, the value is NULL.  ``quantiles`` are rows of
+    ``model_runs_quantile_pivot``, each of which gives a row per quantile.
+    """
+    about = ["payload_id", "series", "member", "issued_at"]
+    points = zip_arrays(unwrap_content(documents).where(F.size("times") > 0), "points")
+    # Only the array survives being exploded, so its elements take the other columns along.
+    packed = F.transform(
+        F.slice("points", F.lit(1), F.size("times")),
+        lambda p: F.struct(*about, p["times"].alias("value_at"), p["values"].alias("value")),
+    )
+    landed = explode_array(points.select(packed.alias("point")), "point").select(F.lit("payload").alias("source"), "_point.*")
+    runs = unpivot_columns(quantiles.withColumnRenamed("delivery_start_utc", "value_at"), "member", "value", QUANTILES)
+    both = union_by_name(landed, runs.withColumn("source", F.lit("model_run")), allow_missing_columns=True)
+    return both.select("source", "payload_id", "run_id", "series", "member", "issued_at", "value_at", "value")
+
+
 TODAY = RUN_TIME
 CONFIGURED_START = dt.datetime(2026, 1, 1, tzinfo=UTC)
 

@@ -11,19 +11,24 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.operators.dedup import as_list, dedup_before_write
 from tablewright.operators.merge import ACTION, repeated_keys, upsert
+from tablewright.sinks.clustering import cluster_rows
 from tablewright.workspace import run_folder
 
 PRIMARY_KEYS_PROPERTY = "primary_keys"
+CLUSTER_PROPERTY = "cluster_columns"
+# Tags are table properties whose names start with this.
+TAG_PREFIX = "tag."
 # Table property names Spark reserves for itself.
 RESERVED_PROPERTIES = ("owner", "provider", "location", "comment")
 
@@ -56,7 +61,10 @@ def quote(name: str) -> str:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The declaration of a table: schema, keys, layout, comment and defaults."""
+    """The declaration of a table: schema, keys, layout, comment, tags and defaults.
+
+    Every write by column name lays the rows out by ``cluster_cols``, see ``clustering``.
+    """
 
     name: str
     schema: T.StructType
@@ -66,6 +74,8 @@ class TableSpec:
     properties: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, Any] = field(default_factory=dict)
     location: str | None = None
+    cluster_cols: tuple[str, ...] = ()
+    tags: Mapping[str, str] = field(default_factory=dict)
 
     def ddl(self) -> str:
         cols = []
@@ -77,6 +87,9 @@ class TableSpec:
         props = dict(self.properties)
         if self.keys:
             props[PRIMARY_KEYS_PROPERTY] = ",".join(self.keys)
+        if self.cluster_cols:
+            props[CLUSTER_PROPERTY] = ",".join(self.cluster_cols)
+        props |= {TAG_PREFIX + tag: value for tag, value in self.tags.items()}
         text = f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(cols)}) USING parquet"
         if self.partition_cols:
             text += f" PARTITIONED BY ({', '.join(quote(c) for c in self.partition_cols)})"
@@ -122,10 +135,19 @@ def create_table(spark: SparkSession, spec: TableSpec) -> bool:
     return not existed
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+
+
 def table_keys(spark: SparkSession, name: str) -> list[str]:
     """The primary keys recorded on a table, or an empty list."""
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-    return as_list(props.get(PRIMARY_KEYS_PROPERTY))
+    return as_list(table_properties(spark, name).get(PRIMARY_KEYS_PROPERTY))
+
+
+def table_tags(spark: SparkSession, name: str) -> dict[str, str]:
+    """The tags of a table or view."""
+    found = table_properties(spark, name).items()
+    return {k.removeprefix(TAG_PREFIX): v for k, v in found if k.startswith(TAG_PREFIX)}
 
 
 def table_comment(spark: SparkSession, name: str) -> str | None:
@@ -153,8 +175,26 @@ def _add_columns(spark: SparkSession, name: str, df: DataFrame) -> T.StructType:
 
 
 def _ordered_for_insert(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Columns in the table's order for a positional insert (partition columns last)."""
-    return _aligned(df, spark.table(name).schema)
+    """Columns in the table's order for a positional insert (partition columns last), rows in its layout."""
+    aligned = _aligned(df, spark.table(name).schema)
+    columns = as_list(table_properties(spark, name).get(CLUSTER_PROPERTY))
+    return cluster_rows(aligned, columns) if columns else aligned
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting another value for a while."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
+def skippable_times(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write timestamps in the Parquet type that has statistics, so that filters on them skip files."""
+    return session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
 def write_append(df: DataFrame, name: str, schema_evolution: bool = False) -> None:
@@ -169,7 +209,8 @@ def write_append(df: DataFrame, name: str, schema_evolution: bool = False) -> No
         extra = [c for c in df.columns if c not in spark.table(name).columns]
         if extra:
             raise ValueError(f"columns not in table {name}: {extra}; enable schema evolution to add them")
-    _ordered_for_insert(spark, name, df).write.insertInto(name)
+    with skippable_times(spark):
+        _ordered_for_insert(spark, name, df).write.insertInto(name)
 
 
 def _plain_path(uri: str) -> str:
@@ -206,13 +247,8 @@ def is_partitioned(spark: SparkSession, name: str) -> bool:
 
 def _insert_over(spark: SparkSession, name: str, df: DataFrame, mode: str) -> None:
     """Overwrite a table (``static``) or the frame's partitions of it (``dynamic``), whatever the session's mode."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, "static")
-    spark.conf.set(key, mode)
-    try:
+    with skippable_times(spark), session_setting(spark, "spark.sql.sources.partitionOverwriteMode", mode):
         _ordered_for_insert(spark, name, df).write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
     spark.catalog.refreshTable(name)
 
 
@@ -234,7 +270,8 @@ def replace_rows(df: DataFrame, name: str, staged: bool = False) -> None:
     spark = df.sparkSession
     if not is_partitioned(spark, name):
         path = run_folder(spark, "table_version")
-        _ordered_for_insert(spark, name, df).write.parquet(path)
+        with skippable_times(spark):
+            _ordered_for_insert(spark, name, df).write.parquet(path)
         _point_table(spark, name, path)
         return
     if not staged:
@@ -287,6 +324,38 @@ def write_partition_overwrite(df: DataFrame, name: str) -> None:
     _insert_over(spark, name, df, "dynamic")
 
 
+def swap_partitions(df: DataFrame, name: str, replaced: Column) -> None:
+    """Replace the partitions of a table that ``replaced``, a condition on them, selects.
+
+    The frame holds all their rows.  It may read the table: it is written once, to a fresh
+    folder, and the catalog then points each partition at its new files.  Those that are left
+    without rows are pointed at an empty folder.  Partition values must be whole numbers.
+    """
+    spark = df.sparkSession
+    columns = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    path = run_folder(spark, "partitions")
+    with skippable_times(spark):
+        _aligned(df, spark.table(name).schema).write.partitionBy(*columns).parquet(f"{path}/rows")
+    df.limit(0).drop(*columns).write.parquet(f"{path}/none")
+    told = [dict(p.split("=") for p in r["partition"].split("/")) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+    known = {tuple(int(t[c]) for c in columns) for t in told}
+    values = lambda rows: {tuple(r) for r in rows.collect()}
+    schema = ", ".join(f"{quote(c)} int" for c in columns)
+    emptied = values(spark.createDataFrame(sorted(known), schema).where(replaced)) if known else set()
+    filled = values(spark.read.schema(spark.table(name).schema).parquet(f"{path}/rows").select(*columns).distinct())
+    added = []
+    for part in sorted(filled | emptied):
+        spec = ", ".join(f"{quote(c)} = {v}" for c, v in zip(columns, part))
+        files = f"{path}/rows/" + "/".join(f"{c}={v}" for c, v in zip(columns, part)) if part in filled else f"{path}/none"
+        if part in known:
+            spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION {sql_string(files)}")
+        else:
+            added.append(f"PARTITION ({spec}) LOCATION {sql_string(files)}")
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+    spark.catalog.refreshTable(name)
+
+
 def _types(df: DataFrame) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
 
@@ -428,9 +497,11 @@ def licensed_view(
 ) -> DataFrame:
     """Publish a table as a view of all its columns plus a constant ``license`` column.
 
-    The view carries the source table's comment; a missing licence is NULL.
+    The view carries the source table's comment and tags; ``properties`` may override a tag.
+    A missing licence is NULL.
     """
     comment = table_comment(spark, source)
+    properties = {TAG_PREFIX + tag: value for tag, value in table_tags(spark, source).items()} | dict(properties or {})
     text = f"CREATE OR REPLACE VIEW {view}"
     if comment is not None:
         text += f" COMMENT {sql_string(comment)}"

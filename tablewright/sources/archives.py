@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping
 
@@ -23,18 +24,19 @@ from pyspark.sql import types as T
 
 RECORD_SCHEMA = "archive string, member string, record_no long, record string"
 _BATCH = 10_000
+_QUOTES = re.compile(r"\\.", re.DOTALL)  # a backslash and what it escapes
 
 
 def split_records(lines: Iterable[str]) -> Iterator[str]:
     """Join the lines of CSV text to records, keeping quoted line breaks inside their record.
 
-    Lines end in a line feed, which may follow a carriage return; nothing else ends one.
+    A quote after a backslash belongs to the value, as Spark's CSV writer leaves it.  Lines end in a line feed, which may follow a carriage return; nothing else ends one.
     """
     pending: list[str] = []
     quotes = 0
     for line in lines:
         pending.append(line)
-        quotes += line.count('"')
+        quotes += _QUOTES.sub("", line).count('"')
         if quotes % 2 == 0:
             yield "".join(pending).removesuffix("\n").removesuffix("\r")
             pending, quotes = [], 0

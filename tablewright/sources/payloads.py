@@ -13,13 +13,13 @@ PAYLOAD_SCHEMA = "struct<curve:string, issued:string, tag:string, frequency:stri
 
 
 def is_json(text: Column) -> Column:
-    """Whether a text is valid JSON.
+    """Whether a text is one valid JSON document and nothing else.
 
-    ``try_parse_json`` also refuses documents that are too large for a variant or repeat a
-    key, so what it refuses is read again as plain JSON up to the closing bracket.
+    Spark's readers stop where a document ends, whatever follows.  Only a text that is a
+    single document fits both into an array and into an object.
     """
-    whole = F.get_json_object(text, "$").isNotNull() & F.rtrim(text).rlike(r"[\]}]\z")
-    return F.coalesce(F.try_parse_json(text).isNotNull() | whole, F.lit(False))
+    fits = lambda start, end: F.get_json_object(F.concat(F.lit(start), text, F.lit(end)), "$").isNotNull()
+    return F.coalesce(fits("[", "]") & fits('{"only":', "}"), F.lit(False))
 
 
 def with_validity(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
