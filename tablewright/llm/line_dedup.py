@@ -1,15 +1,19 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Lines are normalised and cut into overlapping runs of words, or of characters when a line has
-few words.  Each of several hash functions picks one run of a line, the one with the smallest
-hash.  Lines that have most of their runs in common pick an equal one with at least one of the
-functions, wherever they differ.  All lines that picked the same run are compared by edit
-similarity, and of every group of lines connected that way one occurrence is kept.
+Lines are normalised and given a long SimHash, made of several blocks of 64 bits.  Each block
+is the SimHash of a part of the line's words, and a hash of the word says which part it
+belongs to.  An edit changes the blocks of the words it touches and no others, so by the
+pigeonhole principle lines that differ in few words have a block in common.  Lines with a
+common block are compared by edit similarity, and of every group of lines connected that way
+one occurrence is kept.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -19,18 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
+from tablewright.llm.fingerprints import simhashes
 from tablewright.llm.neighbours import by_key, small, whole_keys
+from tablewright.sinks.tables import stage
 from tablewright.workspace import ensure_checkpoint_dir
 
-PICKS = np.array([xxhash.xxh64_intdigest(f"pick {i}") | 1 for i in range(12)], np.uint64)  # one factor per hash function
-RUN_WORDS, RUN_LETTERS = 4, 8  # words and characters in a run
-# Lines of FEW_WORDS to MANY_WORDS words have runs of both kinds, so that they meet their like on either side.
-FEW_WORDS, MANY_WORDS = 8, 12
-LONG_WORDS = 12  # characters a word from which a line counts as written without spaces
+LONG_WORDS = 12  # characters a word from which a line counts as written without spaces; its characters are its words
 CELL_LINES = 2048  # lines with a run in common that a task compares with as many others
 WALKED_LINES = 1024  # larger groups don't leave pairs to other groups: walking them takes fewer steps
 CACHED_WORDS = 200_000
-BLOCK = 100_000  # words and characters held at a time
+HELD_WORDS = 100_000  # words held at a time, or characters of lines without spaces
+BROADCAST_LINES = 4_000_000  # numbers of removed lines, four bytes each, that are broadcast together
+MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
 class _WordHashes(dict):
@@ -95,39 +99,85 @@ def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
     return 1 - distance / longest
 
 
-def picked_runs(tokens: np.ndarray, counts: list[int], length: int) -> np.ndarray:
-    """For each list of tokens and each hash function the smallest hash of a run of ``length`` tokens.
+@dataclass(frozen=True)
+class Blocks:
+    """Blocks of the SimHash for lines of ``low`` words or more and under ``high``.
 
-    ``tokens`` (unsigned 64-bit) holds the lists one after another, ``counts`` their lengths,
-    which are ``length`` or more.
+    The words are dealt to ``parts``, and each choice of ``joined`` parts makes a block, if it
+    has ``least`` words or more: fewer are shared by lines that aren't alike.
     """
-    if not counts:
-        return np.empty((0, len(PICKS)), np.uint64)
-    runs = np.zeros(len(tokens) - length + 1, np.uint64)
-    for i in range(length):
-        runs = (runs ^ tokens[i : i + len(runs)]) * np.uint64(0x9E3779B97F4A7C15)
-        runs ^= runs >> np.uint64(32)
-    ends = np.cumsum(counts)
-    bounds = np.stack([ends - counts, ends - length + 1], axis=1).ravel()
-    runs = np.append(runs, np.uint64(0))  # the last bound is one past the last run
-    return np.stack([np.minimum.reduceat(runs * factor, bounds)[::2] for factor in PICKS], axis=1)
+
+    low: int
+    high: float
+    parts: int
+    joined: int
+    least: int
+
+    def line_keys(self, words: np.ndarray, owner: np.ndarray, lines: int) -> tuple[np.ndarray, np.ndarray]:
+        """Line number and key of every block, for the hashes of words and the line each belongs to."""
+        choices = list(combinations(range(self.parts), self.joined))
+        within = np.array([[i for i, c in enumerate(choices) if part in c] for part in range(self.parts)])
+        of = within[(words >> np.uint64(40)) % np.uint64(self.parts)]
+        block = (owner[:, None] * len(choices) + of).ravel()
+        order = np.argsort(block, kind="stable")
+        counts = np.bincount(block, minlength=lines * len(choices))
+        keys = simhashes(np.repeat(words, of.shape[1])[order], counts)
+        salts = np.array([xxhash.xxh64_intdigest(f"{self.parts} {c}") for c in choices], np.uint64)
+        enough = np.flatnonzero(counts >= self.least)
+        return enough // len(choices), keys[enough] ^ salts[enough % len(choices)]
+
+
+# Ranges overlap, so that similar lines of different length have blocks of the same kind.
+BLOCKS = (Blocks(30, math.inf, 12, 1, 3), Blocks(12, 48, 8, 1, 3), Blocks(6, 16, 4, 2, 3))
+SHORT = 14  # lines of fewer words have a block for each word, of all words but that one, and one of all
+
+
+def short_line_keys(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line number and key of every block of short lines, of which ``counts`` says how many words each has."""
+    lines = np.repeat(np.arange(len(counts)), counts + 1)
+    left_out = np.arange(len(lines)) - np.repeat(np.cumsum(counts + 1) - counts - 1, counts + 1)
+    sizes, first = counts[lines], (np.cumsum(counts) - counts)[lines]
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    stays = place != np.repeat(left_out, sizes)  # in the last block of a line nothing is left out
+    kept = sizes - (left_out < sizes)
+    keys = simhashes(words[(np.repeat(first, sizes) + place)[stays]], kept)
+    enough = kept >= np.minimum(3, sizes)
+    return lines[enough], (keys * MIX)[enough]
+
+
+def numbered_words(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes that also tell the first, second and later occurrences of a word in a line apart.
+
+    Without that, the words a line repeats would outvote its others in the SimHash.
+    """
+    order = np.lexsort((words, owner))
+    words, owner = words[order], owner[order]
+    starts = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])])
+    again = np.arange(len(words)) - np.repeat(starts, np.diff(np.r_[starts, len(words)]))
+    words = (words + again.astype(np.uint64) * MIX) * MIX
+    words = (words ^ (words >> np.uint64(32))) * MIX
+    return words ^ (words >> np.uint64(29)), owner
 
 
 def line_keys(lines: list[list[str]], known: _WordHashes) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which near-identical lines have one in common: the number of the line and the key."""
-    texts = [" ".join(words) for words in lines]
-    worded = [i for i, words in enumerate(lines) if len(words) >= FEW_WORDS]
-    lettered = [
-        i for i, words in enumerate(lines)
-        if len(texts[i]) >= RUN_LETTERS and (len(words) < MANY_WORDS or len(texts[i]) > LONG_WORDS * len(words))
-    ]
-    words = np.array([known[word] for i in worded for word in lines[i]], np.uint64)
-    letters = np.frombuffer("".join(texts[i] for i in lettered).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    keys = np.concatenate([
-        picked_runs(words, [len(lines[i]) for i in worded], RUN_WORDS),
-        picked_runs(letters, [len(texts[i]) for i in lettered], RUN_LETTERS),
-    ])
-    return np.repeat(np.array(worded + lettered, np.int64), len(PICKS)), keys.ravel()
+    if not lines:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    units = [list(text) if len(text := " ".join(words)) > LONG_WORDS * len(words) else words for words in lines]
+    counts = np.array([len(u) for u in units])
+    words = np.array([known[word] for u in units for word in u], np.uint64)
+    words, owner = numbered_words(words, np.repeat(np.arange(len(lines)), counts))
+    found = []
+    for blocks in BLOCKS:
+        chosen = (blocks.low <= counts) & (counts < blocks.high)
+        if chosen.any():
+            place = np.cumsum(chosen) - 1
+            of, keys = blocks.line_keys(words[chosen[owner]], place[owner[chosen[owner]]], int(chosen.sum()))
+            found.append((np.flatnonzero(chosen)[of], keys))
+    short = counts < SHORT
+    of, keys = short_line_keys(words[short[owner]], counts[short])
+    found.append((np.flatnonzero(short)[of], keys))
+    return np.concatenate([of for of, _ in found]), np.concatenate([keys for _, keys in found])
 
 
 def _line_batches(min_words: int, min_letters: int):
@@ -160,11 +210,11 @@ def _line_batches(min_words: int, min_letters: int):
                             keyed.add(value)
                             first.append(len(line))
                             words.append(found)
-                            held += len(found) if len(found) >= MANY_WORDS else len(normal)
+                            held += len(found) if len(normal) <= LONG_WORDS * len(found) else len(normal)
                         row.append(i)
                         number.append(n)
                         line.append(value)
-                if held + len(line) > BLOCK:
+                if held + len(line) > HELD_WORDS:
                     yield done()
                     row, number, line, first, words, held = [], [], [], [], [], 0
             yield done()
@@ -233,25 +283,26 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, min_letters: int =
         F.col("text").cast("string").alias("text"),
     )
     schema = "doc bigint, doc_id bigint, line_no int, line bigint, keys array<bigint>"
-    seen = texts.mapInArrow(_line_batches(min_words, min_letters), schema).checkpoint()
+    seen = stage(texts.mapInArrow(_line_batches(min_words, min_letters), schema), "lines")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "doc", "line_no")
-    lines = seen.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last")).checkpoint()
+    lines = stage(seen.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last")), "lines")
 
     index = by_key(seen.select(F.explode("keys").alias("key"), "line"), "line", CELL_LINES)
     groups = index.mapInArrow(_group_batches, "key bigint, line bigint")
-    groups = groups.groupBy("line").agg(F.collect_set("key").alias("groups"))
-    members = lines.join(groups, "line").select("line", "groups", "first.doc", "first.line_no").checkpoint()
+    groups = stage(groups.groupBy("line").agg(F.collect_set("key").alias("groups")), "lines")
+    members = stage(lines.join(small(groups), "line").select("line", "groups", "first.doc", "first.line_no"), "lines")
     raw = texts.select("doc", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "text"))
     members = raw.join(small(members), ["doc", "line_no"]).select("line", "text", "groups").dropDuplicates(["line"])
     alike = members.select(F.explode("groups").alias("key"), "line", "text", "groups").repartition("key").sortWithinPartitions("key")
-    groups = connected_components(alike.mapInArrow(_verify_batches(similarity), "a bigint, b bigint"))
+    linked = connected_components(alike.mapInArrow(_verify_batches(similarity), "a bigint, b bigint"))
 
-    named = lines.join(groups.withColumnRenamed("node", "line"), "line", "left").select(
-        "line", "first", "last", F.coalesce("root", "line").alias("root")
-    )
-    kept = named.groupBy("root").agg(F.min("first").alias("kept"), F.max("last").alias("last")).filter("kept < last")
+    # Few lines are like another one, so the others need no joins but by themselves.
+    linked = small(linked.withColumnRenamed("node", "line"))
+    named = stage(lines.join(linked, "line"), "lines")
+    kept = named.groupBy("root").agg(F.min("first").alias("kept"))
     kept = named.select("line", "root").join(kept, "root").select("line", "kept")
-    return seen.join(kept, "line").filter(place != F.col("kept")).select("doc", "line_no")
+    copied = lines.filter("first < last").join(linked, "line", "left_anti").select("line", F.col("first").alias("kept"))
+    return seen.join(kept.unionByName(copied), "line").filter(place != F.col("kept")).select("doc", "line_no")
 
 
 def _without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
@@ -271,7 +322,7 @@ def dedup_lines(
 
     Lines count as the same when they differ only in case and white space, or when their edit
     similarity is ``similarity`` or more, also through other lines.  Of lines barely that
-    similar a few are missed, when they pick no run in common.  The first occurrence stays: the one
+    similar a few are missed, when their changes touch every block.  The first occurrence stays: the one
     in the document with the smallest ``doc_id``, and there the one nearest the top.  Lines
     of fewer than ``min_words`` words and fewer than ``min_letters`` characters must be equal
     to count as the same, since a small change gives them another meaning.  Blank lines are
@@ -280,7 +331,9 @@ def dedup_lines(
     as one document.  ``count`` names an extra column for the number of lines removed.
     """
     gone = repeated_lines(documents, min_words, min_letters, similarity)
-    gone = gone.distinct().groupBy("doc").agg(F.collect_list("line_no").alias("_gone")).withColumnRenamed("doc", "_doc")
+    gone = gone.distinct().groupBy("doc").agg(F.collect_list("line_no").alias("_gone")).withColumnRenamed("doc", "_doc").checkpoint()
+    if (gone.agg(F.sum(F.size("_gone"))).first()[0] or 0) <= BROADCAST_LINES:
+        gone = F.broadcast(gone)
     cut = F.pandas_udf(_without_lines, "string")
     joined = documents.join(gone, F.xxhash64(documents["doc_id"], documents["text"]) == gone["_doc"], "left")
     shorter = F.when(F.col("_gone").isNull(), documents["text"]).otherwise(
