@@ -16,6 +16,7 @@ from struct import pack
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 KINDS = (r"\s*", r"\p{L}*", r"\p{N}*", r"[^\s\p{L}\p{N}]*")
 LONG = 256  # characters from which a pre-token is encoded piece by piece
 PIECE = 1 << 16
+ROWS = 256  # texts encoded and decoded before they are given out
 CACHED = 500_000
 NEVER = 1 << 60
 
@@ -296,15 +298,43 @@ def encode_documents(documents: DataFrame, definition: bytes) -> DataFrame:
     return documents.select("doc_id", "text", F.pandas_udf(encode, "binary")("text").alias("token_ids"))
 
 
+def decode_ids(ids: bytes | None, bytes_of: dict[int, bytes]) -> str:
+    """Text of token ids held as little-endian unsigned 32-bit numbers."""
+    decoder, numbers = ByteDecoder(bytes_of), np.frombuffer(ids or b"", "<u4")
+    text = [decoder.feed(numbers[i : i + PIECE].tolist()) for i in range(0, len(numbers), PIECE)]
+    return "".join(text) + decoder.close()
+
+
 def decode_tokens(tokens: DataFrame, definition: bytes) -> DataFrame:
     """Add ``decoded``, the text of the column ``token_ids``; bytes that are no text become U+FFFD."""
 
     def decode(column: pd.Series) -> pd.Series:
-        out = []
-        for ids in column:
-            decoder, numbers = ByteDecoder(load(definition).bytes_of), np.frombuffer(ids or b"", "<u4")
-            text = [decoder.feed(numbers[i : i + PIECE].tolist()) for i in range(0, len(numbers), PIECE)]
-            out.append("".join(text) + decoder.close())
-        return pd.Series(out, dtype=object)
+        return pd.Series([decode_ids(ids, load(definition).bytes_of) for ids in column], dtype=object)
 
     return tokens.withColumn("decoded", F.pandas_udf(decode, "string")("token_ids"))
+
+
+def encode_and_decode(documents: DataFrame, definition: bytes) -> DataFrame:
+    """``doc_id``, ``token_ids``, ``decoded`` and ``exact``: whether decoding gave the text back.
+
+    As ``encode_documents`` and ``decode_tokens`` one after the other, but each task needs one
+    vocabulary in memory and holds a few texts at a time.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = load(definition)
+        try:
+            for batch in batches:
+                for at in range(0, batch.num_rows, ROWS):
+                    few = batch.slice(at, ROWS)
+                    texts = [t or "" for t in few.column(1).to_pylist()]
+                    ids = [b"".join(bpe.encode(t[i : i + PIECE] for i in range(0, len(t), PIECE))) for t in texts]
+                    decoded = [decode_ids(i, bpe.bytes_of) for i in ids]
+                    exact = pa.array([a == b for a, b in zip(texts, decoded)], pa.bool_())
+                    columns = [few.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string()), exact]
+                    yield pa.record_batch(columns, ["doc_id", "token_ids", "decoded", "exact"])
+        finally:
+            bpe.forget()
+
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(run, "doc_id bigint, token_ids binary, decoded string, exact boolean")

@@ -34,9 +34,7 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every text, with checksums of its token ids and of the text decoded from them."""
-    definition = tokenizer_definition()
-    tokens = bpe.encode_documents(read(spark, data_dir, "documents"), definition).select("doc_id", "token_ids")
-    return bpe.decode_tokens(tokens, definition).select(
+    return bpe.encode_and_decode(read(spark, data_dir, "documents"), tokenizer_definition()).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
