@@ -42,11 +42,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back."""
-    definition = jobs.tokenizer_definition()
-    tokens = bpe.decode_tokens(bpe.encode_documents(docs, definition), definition)
+    tokens = bpe.encode_and_decode(docs, jobs.tokenizer_definition())
     return tokens.select(
-        "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids",
-        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("round_trip"),
+        "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids", F.col("exact").alias("round_trip")
     )
 
 
