@@ -30,7 +30,6 @@ from tablewright.workspace import ensure_checkpoint_dir
 
 LONG_WORDS = 12  # characters a word from which a line counts as written without spaces; its characters are its words
 CELL_LINES = 2048  # lines with a run in common that a task compares with as many others
-WALKED_LINES = 1024  # larger groups don't leave pairs to other groups: walking them takes fewer steps
 CACHED_WORDS = 200_000
 HELD_WORDS = 100_000  # words held at a time, or characters of lines without spaces
 BROADCAST_LINES = 4_000_000  # numbers of removed lines, four bytes each, that are broadcast together
@@ -128,7 +127,8 @@ class Blocks:
 
 
 # Ranges overlap, so that similar lines of different length have blocks of the same kind.
-BLOCKS = (Blocks(30, math.inf, 12, 1, 3), Blocks(12, 48, 8, 1, 3), Blocks(6, 16, 4, 2, 3))
+# Blocks of five words or so are rarely shared by chance, however many lines there are.
+BLOCKS = (Blocks(90, math.inf, 14, 1, 5), Blocks(44, 112, 10, 1, 4), Blocks(22, 56, 7, 1, 4), Blocks(10, 28, 6, 2, 4))
 SHORT = 14  # lines of fewer words have a block for each word, of all words but that one, and one of all
 
 
@@ -236,18 +236,28 @@ def _group_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([pa.array(groups[several].view(np.int64)), pa.array(lines[several].view(np.int64))], ["key", "line"])
 
 
-def _similar_lines(texts: list[str], similarity: float, key: int, shared: list[frozenset[int]]) -> Iterator[tuple[int, int]]:
-    """Links that, with those of other groups, connect the texts exactly as all pairs of similar ones would.
+def alike(a: str, b: str, least: float) -> bool:
+    """Whether the edit similarity of two texts is ``least`` or more.
 
-    ``shared`` has the groups that each text is in.  Two texts that meet in several groups
-    are compared in the first of them.
+    Replacing word by word is one way to turn a text into another of as many words, which
+    settles most near copies without looking for the shortest way.
     """
-    waiting, queue, every = list(range(len(texts))), [], len(texts) > WALKED_LINES
+    left, right = a.split(" "), b.split(" ")
+    if len(left) == len(right):
+        replaced = sum(max(len(x), len(y)) for x, y in zip(left, right) if x != y)
+        if replaced <= (1 - least) * max(len(a), len(b)):
+            return True
+    return edit_similarity(a, b, least) >= least
+
+
+def _similar_lines(texts: list[str], similarity: float) -> Iterator[tuple[int, int]]:
+    """Links that connect the texts exactly as all pairs of similar ones would."""
+    waiting, queue = list(range(len(texts))), []
     while waiting:
         row = queue.pop() if queue else waiting.pop()
         apart = []
         for other in waiting:
-            if (every or min(shared[row] & shared[other]) == key) and edit_similarity(texts[row], texts[other], similarity) >= similarity:
+            if alike(texts[row], texts[other], similarity):
                 yield row, other
                 queue.append(other)
             else:
@@ -260,12 +270,10 @@ def _verify_batches(similarity: float):
         for table in whole_keys(batches):
             keys, lines = table.column(0).to_numpy(), table.column(1).to_numpy()
             texts = [" ".join(line_words(t)) for t in table.column(2).to_pylist()]
-            shared = [frozenset(g) for g in table.column(3).to_pylist()]
             starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]).tolist()
             found = []
             for start, stop in zip(starts, [*starts[1:], len(keys)]):
-                links = _similar_lines(texts[start:stop], similarity, int(keys[start]), shared[start:stop])
-                found += [(start + i, start + j) for i, j in links]
+                found += [(start + i, start + j) for i, j in _similar_lines(texts[start:stop], similarity)]
             pairs = lines[np.array(found, np.int64).reshape(-1, 2)]
             yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
@@ -293,8 +301,8 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, min_letters: int =
     members = stage(lines.join(small(groups), "line").select("line", "groups", "first.doc", "first.line_no"), "lines")
     raw = texts.select("doc", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "text"))
     members = raw.join(small(members), ["doc", "line_no"]).select("line", "text", "groups").dropDuplicates(["line"])
-    alike = members.select(F.explode("groups").alias("key"), "line", "text", "groups").repartition("key").sortWithinPartitions("key")
-    linked = connected_components(alike.mapInArrow(_verify_batches(similarity), "a bigint, b bigint"))
+    together = members.select(F.explode("groups").alias("key"), "line", "text").repartition("key").sortWithinPartitions("key")
+    linked = connected_components(together.mapInArrow(_verify_batches(similarity), "a bigint, b bigint"))
 
     # Few lines are like another one, so the others need no joins but by themselves.
     linked = small(linked.withColumnRenamed("node", "line"))
