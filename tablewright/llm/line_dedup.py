@@ -31,6 +31,7 @@ from tablewright.workspace import ensure_checkpoint_dir
 LONG_WORDS = 12  # characters a word from which a line counts as written without spaces; its characters are its words
 CELL_LINES = 2048  # lines with a run in common that a task compares with as many others
 CACHED_WORDS = 200_000
+PROFILE = 2048  # places that runs of characters are counted in
 HELD_WORDS = 100_000  # words held at a time, or characters of lines without spaces
 BROADCAST_LINES = 4_000_000  # numbers of removed lines, four bytes each, that are broadcast together
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -236,33 +237,63 @@ def _group_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([pa.array(groups[several].view(np.int64)), pa.array(lines[several].view(np.int64))], ["key", "line"])
 
 
-def alike(a: str, b: str, least: float) -> bool:
-    """Whether the edit similarity of two texts is ``least`` or more.
+def word_steps(left: list[str], right: list[str]) -> int:
+    """Characters changed on one way from a list of words to another, taken word by word.
 
-    Replacing word by word is one way to turn a text into another of as many words, which
-    settles most near copies without looking for the shortest way.
+    Where words differ, one is left out or put in if that makes the next ones equal, else
+    replaced.  The edit distance is at most this.
     """
-    left, right = a.split(" "), b.split(" ")
-    if len(left) == len(right):
-        replaced = sum(max(len(x), len(y)) for x, y in zip(left, right) if x != y)
-        if replaced <= (1 - least) * max(len(a), len(b)):
-            return True
-    return edit_similarity(a, b, least) >= least
+    i = j = steps = 0
+    while i < len(left) and j < len(right):
+        a, b = left[i], right[j]
+        if a != b:
+            if i + 1 < len(left) and left[i + 1] == b:
+                steps, j = steps + len(a) + 1, j - 1
+            elif j + 1 < len(right) and right[j + 1] == a:
+                steps, i = steps + len(b) + 1, i - 1
+            else:
+                steps += max(len(a), len(b))
+        i, j = i + 1, j + 1
+    return steps + sum(len(w) + 1 for w in left[i:]) + sum(len(w) + 1 for w in right[j:])
+
+
+def letter_profiles(texts: list[str]) -> np.ndarray:
+    """How many runs of three characters of each text fall into each of ``PROFILE`` places."""
+    out = np.zeros((len(texts), PROFILE), np.uint32)
+    for row, text in zip(out, texts):
+        c = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+        if len(c) > 2:
+            row += np.bincount((c[:-2] * np.uint32(961) + c[1:-1] * np.uint32(31) + c[2:]) % PROFILE, minlength=PROFILE).astype(np.uint32)
+    return out
 
 
 def _similar_lines(texts: list[str], similarity: float) -> Iterator[tuple[int, int]]:
-    """Links that connect the texts exactly as all pairs of similar ones would."""
-    waiting, queue = list(range(len(texts))), []
-    while waiting:
-        row = queue.pop() if queue else waiting.pop()
-        apart = []
-        for other in waiting:
-            if alike(texts[row], texts[other], similarity):
+    """Links that connect the texts exactly as all pairs of similar ones would.
+
+    A change of one character takes away three runs of three characters at most, so texts with
+    too few runs in common aren't measured.
+    """
+    words, sizes, profiles = [t.split(" ") for t in texts], np.array([len(t) for t in texts]), letter_profiles(texts)
+    waiting, queue = np.arange(len(texts)), []
+    while len(waiting):
+        if not queue:
+            queue.append(int(waiting[-1]))
+            waiting = waiting[:-1]
+        row = queue.pop()
+        longest = np.maximum(sizes[row], sizes[waiting])
+        least = longest - 2 - 3 * np.ceil((1 - similarity) * longest)
+        common = np.concatenate([
+            np.minimum(profiles[row], profiles[waiting[i : i + 64]]).sum(axis=1, dtype=np.int64) for i in range(0, len(waiting), 64)
+        ] or [np.empty(0, np.int64)])
+        linked = np.zeros(len(waiting), bool)
+        for at in np.flatnonzero(common >= least).tolist():
+            other = int(waiting[at])
+            near = word_steps(words[row], words[other]) <= (1 - similarity) * longest[at]
+            if near or edit_similarity(texts[row], texts[other], similarity) >= similarity:
                 yield row, other
                 queue.append(other)
-            else:
-                apart.append(other)
-        waiting = apart
+                linked[at] = True
+        waiting = waiting[~linked]
 
 
 def _verify_batches(similarity: float):
