@@ -189,3 +189,17 @@ def test_marks_hold_in_the_repeated_hour(spark, monkeypatch):
     finally:
         monkeypatch.setenv("TZ", before)
         time.tzset()
+
+
+def test_stream_of_landed_files_refuses_malformed_values(spark, tmp_path):
+    from tablewright.plans.common import POINT_COLUMNS, POINT_SCHEMA
+    from tablewright.plans.landing import stream_landed_points
+    from tablewright.workspace import run_database
+
+    db, folder = run_database(spark, "malformed")
+    spark.sql(f"CREATE TABLE {db}.points ({POINT_SCHEMA}, _source_filepath string) USING parquet")
+    fields = dict.fromkeys(POINT_COLUMNS, "\\N") | {"curve_name": "made.up", "value": "oops"}
+    (tmp_path / "a.csv").write_text(",".join(POINT_COLUMNS) + "\n" + ",".join(fields.values()) + "\n")
+    with pytest.raises(Exception, match="(?i)malformed|failfast"):
+        stream_landed_points(spark, str(tmp_path), f"{db}.points", f"{folder}/checkpoint")
+    assert spark.table(f"{db}.points").count() == 0
