@@ -9,6 +9,8 @@ bits, and the candidates are verified by the exact similarity of their weighted
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def _words(text: str) -> Column:
 
 def _shingles(words: Column, length: int) -> Column:
     """The hash of every run of ``length`` words; of all words together when there are fewer."""
-    at = lambda i: F.xxhash64(*[F.get(words, i + n) for n in range(length)])
+    at = lambda i: F.xxhash64(*[F.get(words, i + n) for n in range(length)])  # places past the end don't count
     last = F.greatest(F.size(words) - length, F.lit(0))
     return F.when(F.size(words) > 0, F.transform(F.sequence(F.lit(0), last), at)).otherwise(F.array().cast("array<bigint>"))
 
@@ -40,7 +42,7 @@ def _simhash(words: Column) -> Column:
 
 
 def find_passages(
-    documents: DataFrame, benchmark: DataFrame, shingle: int = 5, distance: int = 12, similarity: float = 0.8
+    documents: DataFrame, benchmark: DataFrame, shingle: int = 5, distance: int = 12, similarity: float = 0.8, phrase: int = 3
 ) -> DataFrame:
     """Passages of ``documents`` that repeat an item of ``benchmark``.
 
@@ -49,6 +51,8 @@ def find_passages(
     over all shingles, each weighted by how often it occurs.  Per document and item the most
     similar passage is given, the first one on a tie.  Rows of ``benchmark`` with the same
     ``item_id`` and different texts are all looked for.  Case and punctuation don't matter.
+    Items of fewer than ``shingle`` words must occur word for word, and those of fewer than
+    ``phrase`` words must be the whole document, since any text may hold them by chance.
     NULL and empty texts match nothing; rows without an id are left out, and rows that
     repeat are reported once.  Other columns are ignored.
     """
@@ -62,7 +66,11 @@ def find_passages(
     marks = items.select("length", F.posexplode("shingles").alias("item_at", "shingle")).distinct().checkpoint()
 
     texts = documents.filter("doc_id is not null and text is not null").select("doc_id", _words("text").alias("words"))
-    seen = texts.select("doc_id", F.posexplode(_shingles(F.col("words"), shingle)).alias("doc_at", "shingle"))
+    short = items.filter(F.col("length").between(phrase, shingle - 1)).select("length").distinct()
+    runs = [shingle, *sorted(row["length"] for row in short.collect())]  # at most one length for each up to a shingle's
+    seen = reduce(DataFrame.unionByName, [
+        texts.select("doc_id", F.posexplode(_shingles(F.col("words"), length)).alias("doc_at", "shingle")) for length in runs
+    ])
     windows = seen.join(small(marks), "shingle").select(
         "doc_id", F.greatest(F.col("doc_at") - F.col("item_at"), F.lit(0)).alias("start"), "length"
     ).distinct().checkpoint()
@@ -100,12 +108,12 @@ def find_passages(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, shingle: int = 5, distance: int = 12, similarity: float = 0.8
+    documents: DataFrame, benchmark: DataFrame, shingle: int = 5, distance: int = 12, similarity: float = 0.8, phrase: int = 3
 ) -> DataFrame:
     """Drop the documents that hold a passage of ``benchmark``; columns stay as they are.
 
     Rows that share a ``doc_id`` go together, and rows without one stay.
     """
-    hits = find_passages(documents, benchmark, shingle, distance, similarity)
+    hits = find_passages(documents, benchmark, shingle, distance, similarity, phrase)
     hits = hits.select(F.col("doc_id").alias("_hit")).distinct()
     return documents.join(hits, documents["doc_id"] == hits["_hit"], "left_anti")

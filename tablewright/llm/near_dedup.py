@@ -43,12 +43,13 @@ def shingle_hashes(text: str | None, words: int) -> np.ndarray:
 def _fingerprint_batches(words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints, hashes = [], []
+            prints, hashes, held = [], [], 0
             for text in batch.column(1):
                 hashes.append(shingle_hashes(text.as_py(), words))
-                if sum(map(len, hashes[-1:])) > BLOCK or len(hashes) >= 256:
+                held += len(hashes[-1])
+                if held > BLOCK or len(hashes) >= 256:
                     prints.append(simhashes(np.concatenate(hashes), [len(h) for h in hashes]))
-                    hashes = []
+                    hashes, held = [], 0
             if hashes:
                 prints.append(simhashes(np.concatenate(hashes), [len(h) for h in hashes]))
             values = np.concatenate(prints) if prints else np.array([], np.uint64)

@@ -26,22 +26,22 @@ KINDS = ("assign", "access", "hex", "random_hex", "random_text")  # in the order
 # Per character class: the strings looked at, the window, and the entropy in bits per
 # character from which a window counts as random.
 CLASSES = (
-    ("random_hex", re.compile(r"(?<![0-9A-Za-z])[0-9A-Fa-f]{24,}(?![0-9A-Za-z])"), 24, 3.0),
-    ("random_text", re.compile(r"[0-9A-Za-z+/_=-]{24,}"), 24, 3.9),
-)
-# Strings that look random but are not secret: words, identifiers written in words, plain
-# numbers, paths, UUIDs and rules of repeated signs.
-ALLOWED = (
-    r"[A-Za-z]+", r"[A-Za-z]+([_/+=-]+[A-Za-z]+)*[_/+=-]*", r"[0-9_/+=-]+",
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
+    ("random_hex", re.compile(r"(?<![0-9A-Za-z])[0-9A-Fa-f]{16,}(?![0-9A-Za-z])"), 16, 2.6),
+    ("random_text", re.compile(r"[0-9A-Za-z+/_=-]{16,}"), 16, 3.4),
 )
+# Strings that look random but are not secret: plain numbers, rules of repeated signs, UUIDs.
+# Words, and paths and identifiers made of words, are told by ``made_of_words``.
+ALLOWED = (r"[0-9_/+=-]+", r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+# Where one word or number ends and the next begins without a sign between them.
+JOINTS = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z](?=[A-Z][a-z]|[0-9])|[0-9](?=[A-Za-z])")
+LETTERS, VOWELS = re.compile(r"[A-Za-z]"), re.compile(r"[AEIOUaeiou]")
 
 Span = tuple[str, int, int]
 
 
 def random_windows(text: str, width: int, least: float) -> Iterable[tuple[int, int]]:
     """Stretches of ``text`` covered by windows of ``width`` characters with entropy ``least`` or more."""
-    weigh = [0.0] + [n * log2(n) for n in range(1, width + 1)]
+    weigh = [0.0] + [n * log2(n) for n in range(1, width + 2)]  # one more enters before one leaves
     counts: dict[str, int] = {}
     total, begun, end = 0.0, None, 0
     for i, letter in enumerate(text):
@@ -62,6 +62,13 @@ def random_windows(text: str, width: int, least: float) -> Iterable[tuple[int, i
         yield begun, end
 
 
+def made_of_words(string: str) -> bool:
+    """Whether the letters of a string form words: with vowels, and four or more characters a piece on average."""
+    if 4 * len(JOINTS.findall(string)) > len(string):
+        return False
+    return len(VOWELS.findall(string)) >= 0.28 * len(LETTERS.findall(string))
+
+
 def find_secrets(text: str | None, allowed: Sequence[str] = ALLOWED) -> list[Span]:
     """``(kind, start, end)`` of every finding, by start and then kind; offsets in code points."""
     if not text:
@@ -71,7 +78,7 @@ def find_secrets(text: str | None, allowed: Sequence[str] = ALLOWED) -> list[Spa
     found += [("hex", *m.span()) for m in HEX.finditer(text) if m.end() - m.start() >= 16]
     for kind, pattern, width, least in CLASSES:
         for m in pattern.finditer(text):
-            if not any(re.fullmatch(known, m[0]) for known in allowed):
+            if not made_of_words(m[0]) and not any(re.fullmatch(known, m[0]) for known in allowed):
                 found += [(kind, m.start() + a, m.start() + b) for a, b in random_windows(m[0], width, least)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
