@@ -29,10 +29,14 @@ def add_iso_duration(ts: Column, duration: Column) -> Column:
     """``ts`` plus a single-unit ISO-8601 duration, or NULL for unsupported text."""
     time_n = F.regexp_extract(duration, DURATION_PATTERN, 1).try_cast("bigint")
     time_unit = F.regexp_extract(duration, DURATION_PATTERN, 2)
-    date_n = F.regexp_extract(duration, DURATION_PATTERN, 3).try_cast("int")
+    date_n = F.regexp_extract(duration, DURATION_PATTERN, 3).try_cast("int").cast("bigint")
     date_unit = F.regexp_extract(duration, DURATION_PATTERN, 4)
-    years = F.when(date_unit == "Y", date_n).when(date_unit == "M", date_n / 12).otherwise(date_n / 365)
-    date_n = F.when(F.year(ts) + years < LAST_YEAR, date_n)
+    in_range = (
+        F.when(date_unit == "Y", F.year(ts) + date_n < LAST_YEAR)
+        .when(date_unit == "M", 12 * F.year(ts) + F.month(ts) - 1 + date_n < 12 * LAST_YEAR)
+        .otherwise(date_n < F.date_diff(F.make_date(F.lit(LAST_YEAR), F.lit(1), F.lit(1)), F.to_date(ts)))
+    )
+    date_n = F.when(in_range, date_n).cast("int")
 
     def later(seconds: int) -> Column:
         micros = F.try_add(F.unix_micros(ts), F.try_multiply(time_n, F.lit(seconds * 1_000_000).cast("bigint")))

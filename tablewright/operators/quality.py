@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -21,12 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.audit import time_literal, user_literal
+from tablewright.sinks.tables import quote, write_append
 
 log = logging.getLogger(__name__)
 
 ERROR, WARN = "error", "warn"
 ERRORS, WARNINGS = "_errors", "_warnings"
 _FLAG = "__dq_pass_"
+_REPEATED = "__dq_repeated_"
+# A rule that asks for columns to be unique together.
+UNIQUE_RULE = re.compile(r"(?i)\s*count\(\s*[*1]\s*\)\s+over\s*\(\s*partition\s+by\s+(\w+(?:\s*,\s*\w+)*)\s*\)\s*=\s*1\s*")
 
 # Timestamp text in quarantined JSON keeps microseconds.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -101,16 +106,44 @@ def _checked(df: DataFrame, rule: QualityRule) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
+def _unique_columns(df: DataFrame, rule: QualityRule) -> list[str] | None:
+    """The columns a rule wants to be unique together, if that is all it says."""
+    said = UNIQUE_RULE.fullmatch(rule.sql)
+    columns = re.split(r"\s*,\s*", said[1]) if said else []
+    known = {c.lower() for c in df.columns}
+    return columns if columns and all(c.lower() in known for c in columns) else None
+
+
+def _mark_repeats(df: DataFrame, columns: Sequence[str], mark: str) -> DataFrame:
+    """Add ``mark``, true where the values of ``columns`` occur in several rows and else NULL.
+
+    Rows are counted before they are shuffled, and only the repeated keys are joined back, so
+    a key with very many rows is not gathered in one task.  NULLs count as equal.
+    """
+    names = [f"{mark}_{i}" for i in range(len(columns))]
+    keys = df.groupBy(*columns).agg(F.count("*").alias(mark)).filter(F.col(mark) > 1).toDF(*names, mark)
+    keys = keys.withColumn(mark, F.lit(True))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(columns, names)])
+    return df.join(keys, same, "left").drop(*names)
+
+
 def flag_rules(df: DataFrame, rules: Sequence[QualityRule]) -> DataFrame:
     """Add one boolean pass flag per rule (``__dq_pass_<i>``, by ``rule_id``), in one projection.
 
+    A rule that only asks for unique columns is answered from counts per key instead.
+
     The result can be written and then given to ``check_and_split`` and
     ``quality_metrics``, which don't evaluate the rules again.
     """
     if f"{_FLAG}0" in df.columns:
         return df
-    rules = sorted(rules, key=lambda r: r.rule_id)
-    return df.select("*", *[_checked(df, r).alias(f"{_FLAG}{i}") for i, r in enumerate(rules)])
+    flags, marked = [], df
+    for i, rule in enumerate(sorted(rules, key=lambda r: r.rule_id)):
+        unique = _unique_columns(df, rule)
+        if unique:
+            marked = _mark_repeats(marked, unique, f"{_REPEATED}{i}")
+        flags.append((F.col(f"{_REPEATED}{i}").isNull() if unique else _checked(df, rule)).alias(f"{_FLAG}{i}"))
+    return marked.select(*[F.col(quote(c)) for c in df.columns], *flags)
 
 
 def _names(rules: Sequence[QualityRule], severity: str) -> Column:
@@ -127,7 +160,7 @@ def check_and_split(df: DataFrame, rules: Sequence[QualityRule]) -> DataFrame:
     rules = sorted(rules, key=lambda r: r.rule_id)
     flagged = flag_rules(df, rules)
     return flagged.select(
-        *[c for c in df.columns if not c.startswith(_FLAG)],
+        *[F.col(quote(c)) for c in df.columns if not c.startswith(_FLAG)],
         _names(rules, ERROR).alias(ERRORS), _names(rules, WARN).alias(WARNINGS),
     )
 
@@ -225,15 +258,14 @@ QUARANTINE_SCHEMA = T.StructType(
 
 def append_if_present(df: DataFrame, table: str | None) -> bool:
     """Append rows to an existing table by column name; a missing table is skipped with
-    a warning (quality results must never stop a load)."""
+    a warning (quality results must never stop a load), and columns it lacks are added."""
     if table is None:
         return False
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
         log.warning("table %s does not exist; skipping %s rows", table, "quality")
         return False
-    columns = spark.table(table).columns
-    df.select(*[c for c in columns if c in df.columns]).write.mode("append").saveAsTable(table)
+    write_append(df, table, schema_evolution=True)
     return True
 
 

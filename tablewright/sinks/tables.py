@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
@@ -281,7 +282,11 @@ def replace_rows(df: DataFrame, name: str, staged: bool = False) -> None:
 
 def write_overwrite(df: DataFrame, name: str, overwrite_schema: bool = False) -> None:
     """Replace all rows.  A frame whose columns differ from the table's is refused unless
-    ``overwrite_schema`` asks for the table to take the frame's schema."""
+    ``overwrite_schema`` asks for the table to take the frame's schema.
+
+    The table keeps its comment, tags and other properties, and its keys, partitioning,
+    clustering and defaults as far as their columns are still there.
+    """
     spark = df.sparkSession
     table_schema = spark.table(name).schema
     same = [(f.name, f.dataType) for f in table_schema.fields] == [
@@ -292,13 +297,23 @@ def write_overwrite(df: DataFrame, name: str, overwrite_schema: bool = False) ->
         return
     if not overwrite_schema:
         raise ValueError(f"frame schema differs from table {name}; request schema replacement to change it")
-    staged = stage(df)
-    info = spark.catalog.getTable(name)
-    location = table_location(spark, name)
+    # The new table is complete before it takes the name of the old one.
+    properties = {k: v for k, v in table_properties(spark, name).items() if k not in RESERVED_PROPERTIES}
+    for listed in (PRIMARY_KEYS_PROPERTY, CLUSTER_PROPERTY):
+        if not set(as_list(properties.get(listed))) <= set(df.columns):
+            del properties[listed]
+    new = f"{name}_{uuid.uuid4().hex[:12]}"
+    create_table(spark, TableSpec(
+        name=new, schema=df.schema, comment=table_comment(spark, name), properties=properties,
+        partition_cols=tuple(c.name for c in spark.catalog.listColumns(name) if c.isPartition and c.name in df.columns),
+        location=run_folder(spark, "table_version"),
+    ))
+    for f in table_schema.fields:
+        if "CURRENT_DEFAULT" in f.metadata and f.name in df.columns and df.schema[f.name].dataType == f.dataType:
+            spark.sql(f"ALTER TABLE {new} ALTER COLUMN {quote(f.name)} SET DEFAULT {f.metadata['CURRENT_DEFAULT']}")
+    write_append(df, new)
     spark.sql(f"DROP TABLE {name}")
-    staged.write.mode("overwrite").option("path", location).saveAsTable(name)
-    if info.description:
-        spark.sql(f"COMMENT ON TABLE {name} IS {sql_string(info.description)}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
 
 
 def write_insert_overwrite(df: DataFrame, name: str, columns: Sequence[str]) -> None:

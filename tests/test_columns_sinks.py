@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.functions.audit import audit_columns, business_columns
 from tablewright.functions.casts import cast_column, cast_timestamp_columns, regex_replace
@@ -137,3 +138,22 @@ def test_replace_rows_switches_location_and_keeps_previous_files(spark):
     assert after != before
     assert [r["id"] for r in spark.table(name).collect()] == [2]
     assert spark.read.parquet(before).count() == old_rows == 2
+
+
+def test_a_replaced_schema_keeps_the_declaration(spark):
+    db, _ = run_database(spark, "replace_declared")
+    name = f"{db}.declared"
+    schema = spark.createDataFrame([], "id int, day string, unit string").schema
+    sinks.create_table(spark, sinks.TableSpec(
+        name=name, schema=schema, keys=("id",), partition_cols=("day",), comment="c", defaults={"unit": "MW"},
+        cluster_cols=("unit",), tags={"owner": "a"},
+    ))
+    sinks.write_append(spark.createDataFrame([(1, "x", "kW")], schema), name)
+    sinks.write_overwrite(spark.table(name).withColumn("more", F.lit(2)), name, overwrite_schema=True)
+    assert [r.asDict() for r in spark.table(name).collect()] == [{"id": 1, "day": "x", "unit": "kW", "more": 2}]
+    assert (sinks.table_keys(spark, name), sinks.table_tags(spark, name), sinks.table_comment(spark, name)) == (["id"], {"owner": "a"}, "c")
+    assert sinks.is_partitioned(spark, name)
+    spark.sql(f"INSERT INTO {name} (id, more, day) VALUES (2, 3, 'y')")
+    assert spark.table(name).where("id = 2").first()["unit"] == "MW"
+    sinks.write_overwrite(spark.table(name).select("day", "more"), name, overwrite_schema=True)
+    assert sinks.table_keys(spark, name) == [] and spark.table(name).count() == 2

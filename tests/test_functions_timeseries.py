@@ -25,6 +25,17 @@ def test_iso_duration_add(spark):
     assert got == cases
 
 
+def test_iso_duration_up_to_the_last_year(spark):
+    days = (D(9998, 12, 31) - D(2024, 1, 31)).days
+    cases = {
+        f"P{days}D": D(9998, 12, 31, 10), f"P{days + 1}D": None, f"P{7975 * 12 - 1}M": D(9998, 12, 31, 10),
+        f"P{7975 * 12}M": None, "P7974Y": D(9998, 1, 31, 10), "P7975Y": None, "P2147483647M": None, "P99999999999D": None,
+    }
+    df = spark.createDataFrame([(D(2024, 1, 31, 10), k) for k in cases], "t timestamp, d string")
+    got = df.select("d", F.date_format(add_iso_duration(F.col("t"), F.col("d")), "yyyy-MM-dd HH").alias("e")).collect()
+    assert {r["d"]: r["e"] for r in got} == {k: v and v.strftime("%Y-%m-%d %H") for k, v in cases.items()}
+
+
 def test_iso_duration_between(spark):
     s = D(2024, 1, 1)
     ends = {s + dt.timedelta(seconds=59.9): "PT59S", s + dt.timedelta(seconds=61): "PT1M",

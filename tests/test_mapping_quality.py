@@ -1,11 +1,14 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tablewright.operators.mapping import apply_reference_groups, load_rules
 from tablewright.operators.quality import (
     Alert,
     Constraint,
     QualityRule,
     alert_summary,
+    append_if_present,
     check_and_split,
     constraint_violations,
     generate_constraints,
@@ -129,3 +132,25 @@ def test_gate_skips_missing_audit_tables(spark, caplog):
     assert spark.table(metrics).count() == 3
     assert "does not exist" in caplog.text
     assert quality_gate(df, [], metrics, quarantine).count() == 2
+
+
+def test_unique_columns_equal_the_window_they_stand_for(spark):
+    rows = [(i % 7 if i % 5 else None, "a" if i % 3 else None, i) for i in range(30)] + [(99, "b", 1), (None, "c", 2)] + [(1, "hot", 3)] * 500
+    df = spark.createDataFrame(rows, "k int, `s` string, `odd.name` int")
+    sql = "count(*) OVER (PARTITION BY k, S) = 1"
+    checked = check_and_split(df, [QualityRule(1, "unique", sql, "error"), QualityRule(2, "small", "k < 50", "warn")])
+    assert "Window" not in checked._jdf.queryExecution().optimizedPlan().toString()
+    assert checked.columns == [*df.columns, "_errors", "_warnings"]
+    plain = df.withColumn("unique", F.expr(sql)).withColumn("small", F.expr("coalesce(k < 50, false)"))
+    found = checked.select(*[f"`{c}`" for c in df.columns], F.size("_errors") == 0, F.size("_warnings") == 0)
+    assert found.exceptAll(plain).isEmpty() and plain.exceptAll(found).isEmpty()
+
+
+def test_quality_rows_keep_columns_their_table_lacks(spark):
+    spark.sql("CREATE TABLE IF NOT EXISTS narrow_findings (errors string) USING parquet")
+    try:
+        rows = spark.createDataFrame([("e", "w")], "errors string, warnings string")
+        assert append_if_present(rows, "narrow_findings") and not append_if_present(rows, "no_such_findings")
+        assert [tuple(r) for r in spark.table("narrow_findings").collect()] == [("e", "w")]
+    finally:
+        spark.sql("DROP TABLE narrow_findings")
