@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,8 @@ CLUSTER_PROPERTY = "cluster_columns"
 TAG_PREFIX = "tag."
 # Table property names Spark reserves for itself.
 RESERVED_PROPERTIES = ("owner", "provider", "location", "comment")
+# What Spark calls the folder of rows whose partition value is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def sql_string(value: str | None) -> str:
@@ -258,7 +260,43 @@ def _point_table(spark: SparkSession, name: str, path: str) -> None:
     spark.catalog.refreshTable(name)
 
 
-def replace_rows(df: DataFrame, name: str, staged: bool = False) -> None:
+class Written(NamedTuple):
+    """A fresh folder that a write filled, and the partitions of the table that now read it.
+
+    An unpartitioned table has one partition, ``()``.
+    """
+
+    folder: str
+    partitions: frozenset[tuple]
+
+
+class TableVersions:
+    """Removes the files that one run wrote for a table and has replaced since.
+
+    The newest ``keep`` replaced folders stay, for readers that began before the change.
+    Only folders reported to this object are ever removed, each as a whole, once no
+    partition of the table reads it: files from before the run, or from others, stay.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int = 2) -> None:
+        self.spark = spark
+        self.keep = keep
+        self.read: dict[str, frozenset[tuple]] = {}  # folders, oldest first, with the partitions that read them
+
+    def wrote(self, written: Written | None) -> None:
+        """Take note of a write, and remove what it makes superfluous."""
+        if written is None:
+            return
+        self.read = {folder: parts - written.partitions for folder, parts in self.read.items()}
+        self.read[written.folder] = written.partitions
+        replaced = [folder for folder, parts in self.read.items() if not parts]
+        for folder in replaced[: max(len(replaced) - self.keep, 0)]:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            del self.read[folder]
+
+
+def replace_rows(df: DataFrame, name: str, staged: bool = False) -> Written | None:
     """Replace every row of a table with the frame's rows.
 
     An unpartitioned table gets its new rows written once to a fresh folder under the
@@ -266,7 +304,7 @@ def replace_rows(df: DataFrame, name: str, staged: bool = False) -> None:
     rows or the new ones, never a half-written table, and the previous files stay where
     they were.  A partitioned table is overwritten in place from a staged copy (unless
     the caller says the frame already reads one), so the write never reads what it
-    replaces.
+    replaces.  Returns the fresh folder, if the table now reads one.
     """
     spark = df.sparkSession
     if not is_partitioned(spark, name):
@@ -274,10 +312,11 @@ def replace_rows(df: DataFrame, name: str, staged: bool = False) -> None:
         with skippable_times(spark):
             _ordered_for_insert(spark, name, df).write.parquet(path)
         _point_table(spark, name, path)
-        return
+        return Written(path, frozenset({()}))
     if not staged:
         df = stage(df)
     _insert_over(spark, name, df, "static")
+    return None
 
 
 def write_overwrite(df: DataFrame, name: str, overwrite_schema: bool = False) -> None:
@@ -339,29 +378,45 @@ def write_partition_overwrite(df: DataFrame, name: str) -> None:
     _insert_over(spark, name, df, "dynamic")
 
 
-def swap_partitions(df: DataFrame, name: str, replaced: Column) -> None:
+def _partition_literal(value: Any) -> str:
+    """A partition value, which is a whole number, a date or NULL, as SQL."""
+    return "NULL" if value is None else f"'{value}'"
+
+
+def swap_partitions(df: DataFrame, name: str, replaced: Column | None = None) -> Written:
     """Replace the partitions of a table that ``replaced``, a condition on them, selects.
 
-    The frame holds all their rows.  It may read the table: it is written once, to a fresh
-    folder, and the catalog then points each partition at its new files.  Those that are left
-    without rows are pointed at an empty folder.  Partition values must be whole numbers.
+    The frame holds all their rows; without a condition, its own partitions are replaced.  It
+    may read the table: it is written once, to a fresh folder, and the catalog then points each
+    partition at its new files.  Those that are left without rows are pointed at an empty
+    folder.  Partition values must be whole numbers, dates or NULL.
     """
     spark = df.sparkSession
+    schema = spark.table(name).schema
     columns = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    wrong = [c for c in columns if not isinstance(schema[c].dataType, (T.IntegralType, T.DateType))]
+    if wrong:
+        raise ValueError(f"partitions by {wrong} of table {name} are neither whole numbers nor dates")
     path = run_folder(spark, "partitions")
     with skippable_times(spark):
-        _aligned(df, spark.table(name).schema).write.partitionBy(*columns).parquet(f"{path}/rows")
+        _aligned(df, schema).write.partitionBy(*columns).parquet(f"{path}/rows")
     df.limit(0).drop(*columns).write.parquet(f"{path}/none")
     told = [dict(p.split("=") for p in r["partition"].split("/")) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
-    known = {tuple(int(t[c]) for c in columns) for t in told}
+    texts = [tuple(None if t[c] == NULL_PARTITION else t[c] for c in columns) for t in told]
     values = lambda rows: {tuple(r) for r in rows.collect()}
-    schema = ", ".join(f"{quote(c)} int" for c in columns)
-    emptied = values(spark.createDataFrame(sorted(known), schema).where(replaced)) if known else set()
-    filled = values(spark.read.schema(spark.table(name).schema).parquet(f"{path}/rows").select(*columns).distinct())
+    known, emptied = set(), set()
+    if texts:
+        listed = spark.createDataFrame(texts, ", ".join(f"{quote(c)} string" for c in columns)).select(
+            *[F.col(quote(c)).cast(schema[c].dataType).alias(c) for c in columns]
+        )
+        known = values(listed)
+        emptied = values(listed.where(replaced)) if replaced is not None else set()
+    filled = values(spark.read.schema(schema).parquet(f"{path}/rows").select(*columns).distinct())
     added = []
-    for part in sorted(filled | emptied):
-        spec = ", ".join(f"{quote(c)} = {v}" for c, v in zip(columns, part))
-        files = f"{path}/rows/" + "/".join(f"{c}={v}" for c, v in zip(columns, part)) if part in filled else f"{path}/none"
+    for part in sorted(filled | emptied, key=str):
+        spec = ", ".join(f"{quote(c)} = {_partition_literal(v)}" for c, v in zip(columns, part))
+        folders = "/".join(f"{c}={NULL_PARTITION if v is None else v}" for c, v in zip(columns, part))
+        files = f"{path}/rows/{folders}" if part in filled else f"{path}/none"
         if part in known:
             spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION {sql_string(files)}")
         else:
@@ -369,6 +424,7 @@ def swap_partitions(df: DataFrame, name: str, replaced: Column) -> None:
     if added:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
     spark.catalog.refreshTable(name)
+    return Written(path, frozenset(filled | emptied))
 
 
 def _types(df: DataFrame) -> list[tuple[str, str]]:
