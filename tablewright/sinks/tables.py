@@ -13,6 +13,7 @@ import datetime as dt
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
@@ -291,8 +292,8 @@ class TableVersions:
         self.read[written.folder] = written.partitions
         replaced = [folder for folder, parts in self.read.items() if not parts]
         for folder in replaced[: max(len(replaced) - self.keep, 0)]:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            path, files = _hadoop_path(self.spark, folder)
+            files.delete(path, True)
             del self.read[folder]
 
 
@@ -378,9 +379,15 @@ def write_partition_overwrite(df: DataFrame, name: str) -> None:
     _insert_over(spark, name, df, "dynamic")
 
 
-def _partition_literal(value: Any) -> str:
-    """A partition value, which is a whole number, a date or NULL, as SQL."""
-    return "NULL" if value is None else f"'{value}'"
+def _hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """A path and its file system, as objects of Spark's file access."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _partition_values(name: str) -> tuple[str, ...]:
+    """The values, as text, in a partition's name such as ``day=2026-01-01/bucket=3``."""
+    return tuple(part.partition("=")[2] for part in name.split("/"))
 
 
 def swap_partitions(df: DataFrame, name: str, replaced: Column | None = None) -> Written:
@@ -400,29 +407,35 @@ def swap_partitions(df: DataFrame, name: str, replaced: Column | None = None) ->
     path = run_folder(spark, "partitions")
     with skippable_times(spark):
         _aligned(df, schema).write.partitionBy(*columns).parquet(f"{path}/rows")
-    df.limit(0).drop(*columns).write.parquet(f"{path}/none")
-    told = [dict(p.split("=") for p in r["partition"].split("/")) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
-    texts = [tuple(None if t[c] == NULL_PARTITION else t[c] for c in columns) for t in told]
-    values = lambda rows: {tuple(r) for r in rows.collect()}
-    known, emptied = set(), set()
-    if texts:
-        listed = spark.createDataFrame(texts, ", ".join(f"{quote(c)} string" for c in columns)).select(
-            *[F.col(quote(c)).cast(schema[c].dataType).alias(c) for c in columns]
+    root, files = _hadoop_path(spark, f"{path}/rows")
+    folders = [root]
+    for _ in columns:
+        folders = [f.getPath() for folder in folders for f in files.listStatus(folder) if f.isDirectory()]
+    filled = {_partition_values("/".join(str(f).split("/")[-len(columns):])) for f in folders}
+    known = {_partition_values(r["partition"]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    emptied = set()
+    if replaced is not None and known - filled:
+        listed = spark.createDataFrame(sorted(known - filled), [f"__{c}" for c in columns]).withColumns(
+            {c: F.nullif(F.col(f"__{c}"), F.lit(NULL_PARTITION)).cast(schema[c].dataType) for c in columns}
         )
-        known = values(listed)
-        emptied = values(listed.where(replaced)) if replaced is not None else set()
-    filled = values(spark.read.schema(schema).parquet(f"{path}/rows").select(*columns).distinct())
-    added = []
-    for part in sorted(filled | emptied, key=str):
-        spec = ", ".join(f"{quote(c)} = {_partition_literal(v)}" for c, v in zip(columns, part))
-        folders = "/".join(f"{c}={NULL_PARTITION if v is None else v}" for c, v in zip(columns, part))
-        files = f"{path}/rows/{folders}" if part in filled else f"{path}/none"
-        if part in known:
-            spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION {sql_string(files)}")
-        else:
-            added.append(f"PARTITION ({spec}) LOCATION {sql_string(files)}")
+        emptied = {tuple(r) for r in listed.where(replaced).select(*[f"__{c}" for c in columns]).collect()}
+        df.limit(0).drop(*columns).write.parquet(f"{path}/none")
+
+    def partition(part: tuple[str, ...]) -> str:
+        values = ["NULL" if v == NULL_PARTITION else sql_string(v) for v in part]
+        return "PARTITION (" + ", ".join(f"{quote(c)} = {v}" for c, v in zip(columns, values)) + ")"
+
+    def location(part: tuple[str, ...]) -> str:
+        names = "/".join(f"{c}={v}" for c, v in zip(columns, part))
+        return "LOCATION " + sql_string(f"{path}/none" if part in emptied else f"{path}/rows/{names}")
+
+    added = [f"{partition(part)} {location(part)}" for part in sorted(filled - known)]
     if added:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+    # The catalog takes one partition a statement, so several are sent at a time.
+    moved = [f"ALTER TABLE {name} {partition(part)} SET {location(part)}" for part in sorted(filled & known | emptied)]
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(spark.sql, moved))
     spark.catalog.refreshTable(name)
     return Written(path, frozenset(filled | emptied))
 

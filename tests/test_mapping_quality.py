@@ -1,8 +1,9 @@
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tablewright.operators.mapping import apply_reference_groups, load_rules
+from tablewright.operators.mapping import MappingRule, apply_reference_groups, load_rules, reference_enrich, reference_replace
 from tablewright.operators.quality import (
     Alert,
     Constraint,
@@ -154,3 +155,42 @@ def test_quality_rows_keep_columns_their_table_lacks(spark):
         assert [tuple(r) for r in spark.table("narrow_findings").collect()] == [("e", "w")]
     finally:
         spark.sql("DROP TABLE narrow_findings")
+
+
+def test_thousands_of_rules_equal_a_chain_of_cases(spark):
+    """Equality rules on two columns and predicates overlap; the lowest id wins, as in one long CASE."""
+    rules = [
+        MappingRule(i, "g", None if i % 97 == 0 else f"v{i}", "ab"[i % 2], f"t{i * 7 % 1500}", None, "enrich")
+        for i in range(20, 5020)
+    ]
+    rules += [
+        MappingRule(5, "g", "five", None, None, "a = 't14'", "enrich"),
+        MappingRule(400, "g", "early", None, None, "b LIKE '%9'", "enrich"),
+        MappingRule(9000, "g", "late", None, None, "a IS NOT NULL", "enrich"),
+    ]
+    texts = [f"t{i}" for i in range(0, 1600, 3)] + [None, "", "T7"]
+    rows = [(i, a, texts[(i * 31 + 5) % len(texts)]) for i, a in enumerate(texts)]
+
+    def first(a, b):
+        tests = {5: a == "t14", 400: b is not None and b.endswith("9"), 9000: a is not None}
+        for r in sorted(rules, key=lambda r: r.mapping_id):
+            if tests[r.mapping_id] if r.match_expression else {"a": a, "b": b}[r.source_column] == r.source_value:
+                return r.ref_value
+        return None
+
+    df = spark.createDataFrame(rows, "id int, a string, b string")
+    enriched = reference_enrich(df, rules, "g")
+    assert enriched.columns == ["id", "a", "b", "g"]
+    assert {r["id"]: r["g"] for r in enriched.collect()} == {i: first(a, b) for i, a, b in rows}
+    assert "BroadcastHashJoin" in enriched._jdf.queryExecution().executedPlan().toString()
+
+    replace = [dataclasses.replace(r, mode="replace", source_column="a") for r in rules if r.source_value]
+    lowest = {r.source_value: r.ref_value for r in reversed(replace)}
+    got = {r["id"]: r["a"] for r in reference_replace(df, replace, "g").collect()}
+    assert got == {i: lowest.get(a, a) for i, a, _ in rows}
+
+
+def test_rules_on_numbers_compare_as_numbers(spark):
+    rule = MappingRule(1, "size", "one", "n", "1", None, "enrich")
+    df = spark.createDataFrame([(1,), (2,), (None,)], "n int")
+    assert [r["size"] for r in reference_enrich(df, [rule], "size").orderBy("n").collect()] == [None, "one", None]
