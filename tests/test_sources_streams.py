@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.dedup import dedup_latest
+from tablewright.sinks.tables import session_setting
 from tablewright.sources.archives import split_records, zip_csv_ingest
 from tablewright.sources.files import EXACT_CSV_OPTIONS, file_scan
 from tablewright.sources.payloads import flatten_points, invalid_payloads, with_validity
 from tablewright.sources.tables import incremental_scan, incremental_union, lookback_scan
-from tablewright.streaming.streams import run_to_end, stream_table, stream_upsert_latest
+from tablewright.streaming.streams import (
+    each_batch, run_to_end, stream_files, stream_table, stream_update, stream_upsert_latest,
+)
 
 SCHEMA = "name string, unit string, ts timestamp, value double"
 ROWS = [(" lead", "trail ", dt.datetime(2024, 1, 1, 0, 0, 0, 123456), 1.5), ("", None, None, float("nan")),
@@ -203,3 +206,20 @@ def test_stream_of_landed_files_refuses_malformed_values(spark, tmp_path):
     with pytest.raises(Exception, match="(?i)malformed|failfast"):
         stream_landed_points(spark, str(tmp_path), f"{db}.points", f"{folder}/checkpoint")
     assert spark.table(f"{db}.points").count() == 0
+
+
+def test_small_streams_keep_few_state_partitions_and_adapt_their_merges(spark, tmp_path):
+    source, seen = str(tmp_path / "in"), []
+    spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "k string, v int").write.parquet(source)
+    spark.sql("CREATE TABLE state_counts (k string, n bigint) USING parquet")
+    with session_setting(spark, "spark.sql.shuffle.partitions", "200"):
+        counts = stream_files(spark, source, "parquet", "k string, v int").groupBy("k").agg(F.count("*").alias("n"))
+        run_to_end(stream_update(counts, "state_counts", ["k"], str(tmp_path / "ck")))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    assert len([p for p in (tmp_path / "ck/state/0").iterdir() if p.name.isdigit()]) <= 3 * spark.sparkContext.defaultParallelism
+    spark.catalog.refreshTable("state_counts")
+    assert {tuple(r) for r in spark.table("state_counts").collect()} == {("a", 2), ("b", 1)}
+    each_batch(lambda batch, _: seen.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled")))(spark.range(1), 0)
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        each_batch(lambda batch, _: seen.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled")))(spark.range(1), 0)
+    assert seen == ["true", "true"]
