@@ -63,7 +63,7 @@ def scd2_merge(
     valid_to: str = "valid_to",
     is_current: str = "is_current",
     tie_break: Sequence[str] = ("updated_at",),
-    bucket_seconds: int = 86_400,
+    bucket_seconds: int | None = 86_400,
 ) -> DataFrame:
     """Apply a batch of changes to a history table and return the history afterwards.
 
@@ -75,7 +75,9 @@ def scd2_merge(
     The walk never puts all versions of one key on one task: rows are windowed per key
     and ``valid_from`` bucket (a day by default), and the row before a bucket and the
     first version after it come from per-bucket summaries (one row per key and bucket)
-    carried across buckets with a window over those summaries.
+    carried across buckets with a window over those summaries.  A batch that is small enough
+    for one task is merged several times faster with ``bucket_seconds=None``, which walks all
+    of a key's rows in one window; the result is the same.
     """
     keys = as_list(keys)
     tracked = list(tracked)
@@ -101,6 +103,9 @@ def scd2_merge(
         .select(*cols, valid_from, F.lit(1).alias("__src"))
     )
     seq = current.select(*cols, valid_from, F.lit(0).alias("__src")).unionByName(accepted)
+    if bucket_seconds is None:
+        versions = _walk_keys(seq, keys, tracked, valid_from, valid_to, is_current)
+        return closed.select(*cols, valid_from, valid_to, is_current).unionByName(versions)
     seq = seq.withColumn(
         "__b",
         F.when(F.col(valid_from).isNull(), F.lit(_BEFORE_ALL)).otherwise(
@@ -153,6 +158,20 @@ def scd2_merge(
     return closed.select(*cols, valid_from, valid_to, is_current).unionByName(versions)
 
 
+def _walk_keys(
+    seq: DataFrame, keys: list[str], tracked: list[str], valid_from: str, valid_to: str, is_current: str
+) -> DataFrame:
+    """The versions of each key that stay, linked, from its current version and accepted changes."""
+    by_key = Window.partitionBy(*keys).orderBy(F.col(valid_from).asc_nulls_first(), F.col("__src"))
+    values = F.struct(*tracked)
+    kept = seq.withColumn("__repeat", F.lag(values).over(by_key).eqNullSafe(values)).where((F.col("__src") == 0) | ~F.col("__repeat"))
+    return kept.select(
+        *keys, *tracked, valid_from,
+        F.lead(valid_from).over(by_key).alias(valid_to),
+        F.lead(F.lit(1)).over(by_key).isNull().alias(is_current),
+    )
+
+
 # Bucket of versions without a start (the distant past), before every real bucket.
 _BEFORE_ALL = -(2**62)
 

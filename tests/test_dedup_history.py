@@ -119,6 +119,15 @@ def test_scd2_buckets_do_not_change_history(spark):
     assert result.where("k = 'hot'").count() == 1 + 13
 
 
+def test_small_batches_walk_each_key_in_one_window(spark):
+    start = initial_history(spark.createDataFrame([("a", "x"), (None, None)], "k string, attr string"), ["k"], ["attr"])
+    rows = [("a", "xxyyz"[i], D(2024, 1, 1 + i), None) for i in range(5)] + [(None, None, D(2024, 1, 1), None), ("b", None, None, None)]
+    merged = [scd2_merge(start, _feed(spark, rows), ["k"], ["attr"], bucket_seconds=b) for b in (None, 86_400)]
+    assert {tuple(r) for r in merged[0].collect()} == {tuple(r) for r in merged[1].collect()}
+    exchanges = [m._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for m in merged]
+    assert exchanges[0] < exchanges[1]
+
+
 def test_late_arrivals_with_small_buckets_match_brute_force(spark):
     # Versions spread over many hour buckets, so answers must be carried between buckets.
     raw = [(a, (a * 7) % 11) for a in range(1, 30)] + [(5, 3), (5, 3), (12, 20), (13, 1)]
