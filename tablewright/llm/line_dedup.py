@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
@@ -30,23 +30,12 @@ from tablewright.workspace import ensure_checkpoint_dir
 
 LONG_WORDS = 12  # characters a word from which a line counts as written without spaces; its characters are its words
 CELL_LINES = 2048  # lines with a run in common that a task compares with as many others
-CACHED_WORDS = 200_000
 PROFILE = 2048  # places that runs of characters are counted in
 HELD_WORDS = 100_000  # words held at a time, or characters of lines without spaces
 BROADCAST_LINES = 4_000_000  # numbers of removed lines, four bytes each, that are broadcast together
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
-class _WordHashes(dict):
-    """Hash of each word, remembered for a bounded number of words."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
 def line_words(line: str) -> list[str]:
     """The words of a normalised line: lower case, white space of any length between them."""
     return line.lower().split()
@@ -81,21 +70,26 @@ def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
     a, b = a[: len(a) - start], b[: len(b) - start]
     if not a or not b:
         return 1 - max(len(a), len(b)) / longest
+    if len(a) < len(b):
+        a, b = b, a
     places: dict[str, int] = {}
-    for i, letter in enumerate(a):
-        places[letter] = places.get(letter, 0) | 1 << i
-    every, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
-    up, down, distance = every, 0, len(a)
-    most = (1 - least) * longest + len(b) + 1e-6  # each letter still to come lowers the distance by one at most
-    for read, letter in enumerate(b):
-        if distance + read > most:
-            return 0.0
-        match = places.get(letter, 0)
+    bit = 1
+    for letter in a:
+        places[letter] = places.get(letter, 0) | bit
+        bit <<= 1
+    # The distance is read along the diagonal that ends at both texts' ends, where it never falls.
+    every, up, down, distance = bit - 1, bit - 1, 0, len(a) - len(b)
+    at, most, found = 1 << distance, (1 - least) * longest + 1e-6, places.get
+    for letter in b:
+        match = found(letter, 0)
         level = (((match & up) + up) ^ up) | match | down
-        right, left = down | (every & ~(level | up)), up & level
-        distance += bool(right & last) - bool(left & last)
-        right, left = (right << 1 | 1) & every, left << 1 & every
-        up, down = left | (every & ~(level | right)), right & level
+        if not level & at:
+            distance += 1
+            if distance > most:
+                return 0.0
+        at <<= 1
+        right, left = (down | (every & ~(level | up))) << 1 | 1, (up & level) << 1
+        up, down = (left | ~(level | right)) & every, right & level & every
     return 1 - distance / longest
 
 
@@ -146,28 +140,30 @@ def short_line_keys(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
     return lines[enough], (keys * MIX)[enough]
 
 
-def numbered_words(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes that also tell the first, second and later occurrences of a word in a line apart.
+def different_words(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mixed hashes of the words of each line, those it repeats once.
 
-    Without that, the words a line repeats would outvote its others in the SimHash.
+    What a line repeats, such as the bars between the cells of a table, would outvote its other
+    words in the SimHash and give lines that aren't alike a block in common.
     """
-    order = np.lexsort((words, owner))
+    # The line and as many bits of the hash as fit beside it, since one column sorts much faster than two.
+    order = np.argsort((owner.astype(np.uint64) << np.uint64(40)) | (words >> np.uint64(24)))
     words, owner = words[order], owner[order]
-    starts = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])])
-    again = np.arange(len(words)) - np.repeat(starts, np.diff(np.r_[starts, len(words)]))
-    words = (words + again.astype(np.uint64) * MIX) * MIX
+    new = np.r_[True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])][: len(words)]
+    words, owner = words[new] * MIX, owner[new]
     words = (words ^ (words >> np.uint64(32))) * MIX
     return words ^ (words >> np.uint64(29)), owner
 
 
-def line_keys(lines: list[list[str]], known: _WordHashes) -> tuple[np.ndarray, np.ndarray]:
+def line_keys(lines: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which near-identical lines have one in common: the number of the line and the key."""
     if not lines:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     units = [list(text) if len(text := " ".join(words)) > LONG_WORDS * len(words) else words for words in lines]
     counts = np.array([len(u) for u in units])
-    words = np.array([known[word] for u in units for word in u], np.uint64)
-    words, owner = numbered_words(words, np.repeat(np.arange(len(lines)), counts))
+    words = np.frombuffer(b"".join(map(xxhash.xxh64_digest, chain.from_iterable(units))), ">u8").astype(np.uint64)
+    words, owner = different_words(words, np.repeat(np.arange(len(lines)), counts))
+    counts = np.bincount(owner, minlength=len(lines))
     found = []
     for blocks in BLOCKS:
         chosen = (blocks.low <= counts) & (counts < blocks.high)
@@ -183,13 +179,12 @@ def line_keys(lines: list[list[str]], known: _WordHashes) -> tuple[np.ndarray, n
 
 def _line_batches(min_words: int, min_letters: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordHashes()
         for batch in batches:
             row, number, line, first, words, held = [], [], [], [], [], 0
             keyed: set[int] = set()  # lines of this batch that have their keys
 
             def done() -> pa.RecordBatch:
-                of, keys = line_keys(words, known)
+                of, keys = line_keys(words)
                 of = np.array(first, np.int64)[of]
                 keys = keys[np.argsort(of, kind="stable")].view(np.int64)
                 ends = np.cumsum(np.bincount(of, minlength=len(line)))
@@ -237,11 +232,11 @@ def _group_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([pa.array(groups[several].view(np.int64)), pa.array(lines[several].view(np.int64))], ["key", "line"])
 
 
-def word_steps(left: list[str], right: list[str]) -> int:
+def word_steps(left: list[str], right: list[str], most: float = math.inf) -> float:
     """Characters changed on one way from a list of words to another, taken word by word.
 
     Where words differ, one is left out or put in if that makes the next ones equal, else
-    replaced.  The edit distance is at most this.
+    replaced.  The edit distance is at most this.  Infinite as soon as it exceeds ``most``.
     """
     i = j = steps = 0
     while i < len(left) and j < len(right):
@@ -253,6 +248,8 @@ def word_steps(left: list[str], right: list[str]) -> int:
                 steps, i = steps + len(b) + 1, i - 1
             else:
                 steps += max(len(a), len(b))
+            if steps > most:
+                return math.inf
         i, j = i + 1, j + 1
     return steps + sum(len(w) + 1 for w in left[i:]) + sum(len(w) + 1 for w in right[j:])
 
@@ -288,7 +285,8 @@ def _similar_lines(texts: list[str], similarity: float) -> Iterator[tuple[int, i
         linked = np.zeros(len(waiting), bool)
         for at in np.flatnonzero(common >= least).tolist():
             other = int(waiting[at])
-            near = word_steps(words[row], words[other]) <= (1 - similarity) * longest[at]
+            most = (1 - similarity) * longest[at]
+            near = word_steps(words[row], words[other], most) <= most
             if near or edit_similarity(texts[row], texts[other], similarity) >= similarity:
                 yield row, other
                 queue.append(other)
