@@ -2,7 +2,7 @@
 
 Statistics of fixed quality rules are computed per document.  A forest of random splits
 isolates unusual documents after few splits; from which path length on a document is
-rejected is set by labelled rows.
+rejected is set by all labelled rows.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\r\x0b\x0c"
 WINDOW = 8
+TREES = 200
+TREE_ROWS = 256  # documents whose statistics a tree splits
+DECIMALS = 4  # of an anomaly, so that labelled documents can be counted for each value there is
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_caps")
 
 
@@ -73,23 +76,29 @@ def features(statistics: np.ndarray) -> np.ndarray:
 
 @dataclass
 class IsolationForest:
-    """Random trees in arrays: per tree and node the feature, the split, and the path length at leaves."""
+    """Random trees in arrays: per tree and node the feature, the split, and the path length at leaves.
+
+    Each tree splits a few rows of its own, which is what lets it tell unusual rows apart.
+    """
 
     feature: np.ndarray
     split: np.ndarray
     length: np.ndarray
     depth: int
-    normal: float
+    sample: int
 
     @staticmethod
-    def fit(rows: np.ndarray, trees: int = 200, sample: int = 256, seed: int = 7) -> "IsolationForest":
+    def fit(rows: np.ndarray, trees: int = TREES, sample: int = TREE_ROWS, seed: int = 7) -> "IsolationForest":
+        """Grow the trees on rows in random order; they have rows in common only if there are too few."""
         rng = np.random.default_rng(seed)
+        enough = len(rows) >= trees * sample
         sample = min(sample, len(rows))
         depth = max(1, int(np.ceil(np.log2(max(sample, 2)))))
         shape = (trees, 2 ** (depth + 1))
         feature, split, length = np.full(shape, -1), np.zeros(shape), np.zeros(shape)
         for tree in range(trees):
-            todo = [(1, 0, rows[rng.choice(len(rows), sample, replace=False)])]
+            own = slice(tree * sample, (tree + 1) * sample) if enough else rng.choice(len(rows), sample, replace=False)
+            todo = [(1, 0, rows[own])]
             while todo:
                 node, level, part = todo.pop()
                 low, high = part.min(axis=0), part.max(axis=0)
@@ -102,74 +111,98 @@ class IsolationForest:
                 feature[tree, node], split[tree, node] = chosen, at
                 below = part[:, chosen] <= at
                 todo += [(2 * node, level + 1, part[below]), (2 * node + 1, level + 1, part[~below])]
-        return IsolationForest(feature, split, length, depth, max(expected_path(sample), 1e-9))
+        return IsolationForest(feature, split, length, depth, sample)
 
-    def score(self, rows: np.ndarray) -> np.ndarray:
-        """Anomaly between 0 and 1: near 1 when few splits isolate a row."""
-        total, every = np.zeros(len(rows)), np.arange(len(rows))
-        for feature, split, length in zip(self.feature, self.split, self.length):
+    def leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree the leaf that every row ends at."""
+        every = np.arange(len(rows))
+        for feature, split in zip(self.feature, self.split):
             node = np.ones(len(rows), np.int64)
             for _ in range(self.depth):
                 inner = feature[node] >= 0
                 right = rows[every, np.maximum(feature[node], 0)] > split[node]
                 node = np.where(inner, 2 * node + right, node)
-            total += length[node]
-        return 2.0 ** (-total / len(self.feature) / self.normal)
+            yield node
 
+    def weigh(self, counts: np.ndarray) -> None:
+        """Set the path lengths by how many of all rows end at each leaf of each tree."""
+        levels = np.floor(np.log2(np.maximum(np.arange(counts.shape[1]), 1)))
+        expected = counts * self.sample / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        further = np.array([expected_path(n) for n in expected.ravel()]).reshape(counts.shape)
+        self.length = np.where(counts > 0, levels + further, self.length)
 
-def expected_path(n: int) -> float:
+    def score(self, rows: np.ndarray) -> np.ndarray:
+        """Anomaly between 0 and 1: near 1 when few splits isolate a row."""
+        total = np.zeros(len(rows))
+        for length, leaf in zip(self.length, self.leaves(rows)):
+            total += length[leaf]
+        return 2.0 ** (-total / len(self.feature) / max(expected_path(self.sample), 1e-9))
+
+
+def expected_path(n: float) -> float:
     """Mean number of splits that isolate one of ``n`` rows in a random tree."""
     return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649015329 if n > 2 else 0.5) - 2 * (n - 1) / n
 
 
-def threshold(scores: np.ndarray, good: np.ndarray, lost: float) -> float:
-    """The anomaly above which a row is rejected.
+def threshold(steps: np.ndarray, good: np.ndarray, bad: np.ndarray, lost: float) -> float:
+    """The anomaly above which a row is rejected, from the good and bad rows at each anomaly, in order.
 
     Of the thresholds that reject at most the share ``lost`` of the good rows, the one that
     rejects the largest share of bad rows beyond the share of good ones.
     """
-    if not good.any() or good.all():
+    if not good.sum() or not bad.sum():
         return 1.0
-    steps = np.unique(scores)
-    good_cut = 1 - np.searchsorted(np.sort(scores[good]), steps, "right") / good.sum()
-    bad_cut = 1 - np.searchsorted(np.sort(scores[~good]), steps, "right") / (~good).sum()
+    good_cut, bad_cut = 1 - good.cumsum() / good.sum(), 1 - bad.cumsum() / bad.sum()
     gain = np.where(good_cut <= lost, bad_cut - good_cut, -1)
     return float(steps[int(np.argmax(gain))])
 
 
-def judge_documents(
-    documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000, lost: float = 0.01
-) -> DataFrame:
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return features(np.column_stack([batch.column(c).to_numpy() for c in STATISTICS]))
+
+
+def fit_forest(statistics: DataFrame) -> IsolationForest | None:
+    """A forest for rule statistics: rows for its splits come from anywhere, its leaves count all rows."""
+    drawn = statistics.orderBy(F.xxhash64("doc_id", F.lit("drawn")), *STATISTICS).limit(TREES * TREE_ROWS)
+    rows = np.array([tuple(r) for r in drawn.select(*STATISTICS).collect()], float)
+    if not len(rows):
+        return None
+    forest = IsolationForest.fit(features(rows))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(forest.length.shape, np.int64)
+        for batch in batches:
+            for tree, leaf in zip(counts, forest.leaves(_matrix(batch))):
+                tree += np.bincount(leaf, minlength=len(tree))
+        place = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(place), pa.array(counts.ravel()[place])], ["place", "n"])
+
+    counts = np.zeros(forest.length.size)
+    for place, n in statistics.mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n")).collect():
+        counts[place] = n
+    forest.weigh(counts.reshape(forest.length.shape))
+    return forest
+
+
+def judge_documents(documents: DataFrame, labels: DataFrame, lost: float = 0.01) -> DataFrame:
     """``doc_id``, the rule statistics, ``anomaly`` (0 to 1) and ``usual`` for every document.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1: good).  The forest is fitted on about
-    ``sample_rows`` documents and the threshold on about as many labelled ones, both drawn
-    evenly by a hash; every document is scored.  At most the share ``lost`` of good labelled
-    documents is given up.  NULL texts count as empty; without labels of both kinds nothing
-    is unusual.  Rows that repeat are judged each; other columns are left out.
+    ``labels`` has ``doc_id`` and ``quality`` (1: good).  The forest weighs its leaves by all
+    documents, and the threshold is set by all labelled ones.  At most the share ``lost`` of
+    good labelled documents is given up.  NULL texts count as empty; without labels of both
+    kinds nothing is unusual.  Rows that repeat are judged each; other columns are left out.
     """
     found = rule_statistics(documents).checkpoint()
-
-    def drawn(rows: DataFrame) -> DataFrame:
-        share = min(1.0, sample_rows / max(rows.count(), 1))
-        return rows.filter(F.pmod(F.xxhash64("doc_id", F.lit("drawn")), F.lit(1_000_000)) < int(share * 1_000_000))
-
-    as_rows = lambda rows, *more: np.array(
-        [tuple(r) for r in rows.select(*STATISTICS, *more).collect()], float
-    ).reshape(-1, len(STATISTICS) + len(more))
-    sample = features(as_rows(drawn(found)))
-    marks = labels.filter("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    labelled = as_rows(drawn(found.join(marks, "doc_id")), "quality")
-    forest = IsolationForest.fit(sample) if len(sample) else None
-    limit = threshold(forest.score(features(labelled[:, :-1])), labelled[:, -1] > 0, lost) if len(labelled) else 1.0
+    forest = fit_forest(found)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.column_stack([batch.column(i + 1).to_numpy() for i in range(len(STATISTICS))])
-            scores = forest.score(features(rows)) if len(rows) else np.zeros(0)
-            yield pa.record_batch(
-                [*batch.columns, pa.array(scores), pa.array(scores <= limit)], [*batch.schema.names, "anomaly", "usual"]
-            )
+            scores = forest.score(_matrix(batch)) if batch.num_rows else np.zeros(0)
+            yield pa.record_batch([*batch.columns, pa.array(scores.round(DECIMALS))], [*batch.schema.names, "anomaly"])
 
     columns = ", ".join(f"{c} bigint" for c in STATISTICS)
-    return found.mapInArrow(run, f"doc_id bigint, {columns}, anomaly double, usual boolean")
+    scored = found.mapInArrow(run, f"doc_id bigint, {columns}, anomaly double").checkpoint()
+    marks = labels.filter("quality is not null").groupBy("doc_id").agg((F.max("quality") > 0).cast("int").alias("good"))
+    steps = scored.join(marks, "doc_id").groupBy("anomaly").agg(F.sum("good"), F.sum(1 - F.col("good"))).orderBy("anomaly").collect()
+    limit = threshold(*np.array([tuple(r) for r in steps], float).reshape(-1, 3).T, lost)
+    return scored.withColumn("usual", F.col("anomaly") <= limit)
