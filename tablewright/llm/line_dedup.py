@@ -140,17 +140,22 @@ def short_line_keys(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
     return lines[enough], (keys * MIX)[enough]
 
 
-def different_words(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mixed hashes of the words of each line, those it repeats once.
+def numbered_words(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes that also tell the first, second and later occurrences of a word in a line apart.
 
-    What a line repeats, such as the bars between the cells of a table, would outvote its other
-    words in the SimHash and give lines that aren't alike a block in common.
+    Without that, the words a line repeats would outvote its others in the SimHash.  Of a word
+    that makes up much of its line, such as the bar between the cells of a table, only two
+    occurrences count: more would give lines that aren't alike a block in common.
     """
     # The line and as many bits of the hash as fit beside it, since one column sorts much faster than two.
     order = np.argsort((owner.astype(np.uint64) << np.uint64(40)) | (words >> np.uint64(24)))
     words, owner = words[order], owner[order]
-    new = np.r_[True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])][: len(words)]
-    words, owner = words[new] * MIX, owner[new]
+    starts = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])])
+    times = np.diff(np.r_[starts, len(words)])
+    again, times = np.arange(len(words)) - np.repeat(starts, times), np.repeat(times, times)
+    stays = (again < 2) | (times < 5) | (5 * times <= np.bincount(owner)[owner])
+    words, owner = words[stays], owner[stays]
+    words = (words + again[stays].astype(np.uint64) * MIX) * MIX
     words = (words ^ (words >> np.uint64(32))) * MIX
     return words ^ (words >> np.uint64(29)), owner
 
@@ -162,7 +167,7 @@ def line_keys(lines: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
     units = [list(text) if len(text := " ".join(words)) > LONG_WORDS * len(words) else words for words in lines]
     counts = np.array([len(u) for u in units])
     words = np.frombuffer(b"".join(map(xxhash.xxh64_digest, chain.from_iterable(units))), ">u8").astype(np.uint64)
-    words, owner = different_words(words, np.repeat(np.arange(len(lines)), counts))
+    words, owner = numbered_words(words, np.repeat(np.arange(len(lines)), counts))
     counts = np.bincount(owner, minlength=len(lines))
     found = []
     for blocks in BLOCKS:
