@@ -295,9 +295,9 @@ def curve_points_table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curve_points_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the points as JSON lines into a time-stamped folder and read them back."""
+    """Export the points as compressed JSON lines into a time-stamped folder and read them back."""
     prepare_session(spark)
-    folder = json_export(points(spark, data_dir), run_folder(spark, "export"), POINTS_TABLE, now=RUN_TIME)
+    folder = json_export(points(spark, data_dir), run_folder(spark, "export"), POINTS_TABLE, now=RUN_TIME, compression="gzip")
     return (
         spark.read.schema(POINT_SCHEMA)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

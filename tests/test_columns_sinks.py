@@ -10,6 +10,7 @@ from tablewright.operators import columns
 from tablewright.operators.quality import read_rules_file, rules_for_table
 from tablewright.operators.relational import join_on_keys, union_by_name
 from tablewright.operators.sqltext import bind_placeholders, sql_transform, transform_chain
+from tablewright.plans.points import curve_points_json_export
 from tablewright.sinks import tables as sinks
 from tablewright.workspace import run_database, run_folder
 
@@ -157,3 +158,17 @@ def test_a_replaced_schema_keeps_the_declaration(spark):
     assert spark.table(name).where("id = 2").first()["unit"] == "MW"
     sinks.write_overwrite(spark.table(name).select("day", "more"), name, overwrite_schema=True)
     assert sinks.table_keys(spark, name) == [] and spark.table(name).count() == 2
+
+
+def test_points_are_exported_compressed_and_read_back_whole(spark, tmp_path):
+    """Lines of JSON repeat the column names, so an export takes several times the space of its table."""
+    points = spark.range(3000).select(
+        F.lit(" a b ").alias("curve_name"), F.lit(None).cast("string").alias("tag"), F.timestamp_seconds("id").alias("issued_at"),
+        F.timestamp_micros("id").alias("delivery_start"), F.lit("H").alias("frequency"), (F.col("id") / 7).alias("value"),
+        F.lit("MW").alias("unit"), F.timestamp_seconds("id").alias("updated_at"), F.timestamp_seconds("id").alias("ingested_at"),
+        F.lit("a.csv").alias("source_file"),
+    )
+    points.write.parquet(f"{tmp_path}/curve_points.parquet")
+    exported = curve_points_json_export(spark, str(tmp_path))
+    assert exported.exceptAll(points).isEmpty() and exported.count() == 3000
+    assert all(f.endswith(".json.gz") for f in exported.inputFiles())
