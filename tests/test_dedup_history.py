@@ -143,3 +143,19 @@ def test_late_arrivals_with_small_buckets_match_brute_force(spark):
         got = sorted((r["ingested_at"], r["updated_at"], r["newer_updated_at"], r["lag_seconds"])
                      for r in late_arrivals(df, ["k"], bucket_seconds=bucket).collect())
         assert got == sorted(want)
+
+
+def test_late_arrivals_shuffle_once_unless_a_key_is_crowded(spark):
+    # Made-up versions of one key with many rows and of several with few, repeats among them.
+    raw = [("many", a, (a * 7) % 23) for a in range(60)] + [(k, a, v) for k in ("x", None) for a, v in [(1, 3), (2, 1), (2, 1), (3, 5), (4, None)]]
+    rows = [(k, D(2024, 1, 1) + dt.timedelta(minutes=37 * a), v if v is None else D(2024, 2, 1) + dt.timedelta(hours=5 * v)) for k, a, v in raw]
+    df = spark.createDataFrame(rows, "k string, ingested_at timestamp, updated_at timestamp")
+    want = []
+    for k, a, v in rows:
+        newer = [(a2, v2) for k2, a2, v2 in rows if k2 == k and None not in (v, v2) and a2 < a and v2 > v]
+        if newer:
+            want.append((k, a, v, max(v2 for _, v2 in newer), int((a - min(a2 for a2, _ in newer)).total_seconds())))
+    found = {limit: late_arrivals(df, ["k"], crowded_rows=limit) for limit in (0, 20, 1_000)}
+    for late in found.values():
+        assert sorted(map(tuple, late.collect()), key=repr) == sorted(want, key=repr)
+    assert late_arrivals(df, ["k"])._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
