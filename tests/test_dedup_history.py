@@ -155,7 +155,7 @@ def test_late_arrivals_shuffle_once_unless_a_key_is_crowded(spark):
         newer = [(a2, v2) for k2, a2, v2 in rows if k2 == k and None not in (v, v2) and a2 < a and v2 > v]
         if newer:
             want.append((k, a, v, max(v2 for _, v2 in newer), int((a - min(a2 for a2, _ in newer)).total_seconds())))
-    found = {limit: late_arrivals(df, ["k"], crowded_rows=limit) for limit in (0, 20, 1_000)}
-    for late in found.values():
+    for limit, bucket in ((0, 600), (0, 3_600), (0, 10**8), (20, 3_600), (1_000, 3_600)):
+        late = late_arrivals(df, ["k"], bucket_seconds=bucket, crowded_rows=limit)
         assert sorted(map(tuple, late.collect()), key=repr) == sorted(want, key=repr)
     assert late_arrivals(df, ["k"])._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
